@@ -1,0 +1,5 @@
+SELECT outcome_date, CAST(count_if(status <> 'MATCHED') AS BIGINT) AS break_count,
+       CAST(coalesce(sum(break_amount), 0) AS DECIMAL(38, 2)) AS at_risk_amount,
+       CAST(100000.00 AS DECIMAL(38, 2)) AS threshold,
+       coalesce(sum(break_amount), 0) > 100000.00 AS alert
+FROM dated_outcomes GROUP BY outcome_date

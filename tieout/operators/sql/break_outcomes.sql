@@ -1,0 +1,2 @@
+SELECT txn_id, status, internal_amount, settled_amount, settled_count, break_amount FROM outcomes
+WHERE status <> 'MATCHED'

@@ -1,0 +1,9 @@
+SELECT * FROM (
+  SELECT CAST(b.report_order AS INTEGER) AS report_order, b.break_type,
+         CAST(count(o.txn_id) AS BIGINT) AS count,
+         CAST(coalesce(sum(o.break_amount), 0) AS DECIMAL(38, 2)) AS amount
+  FROM break_types b LEFT JOIN outcomes o ON o.status = b.break_type
+  GROUP BY b.report_order, b.break_type
+  UNION ALL
+  SELECT 5, 'TOTAL', CAST(count(*) AS BIGINT), CAST(coalesce(sum(break_amount), 0) AS DECIMAL(38, 2))
+  FROM outcomes WHERE status <> 'MATCHED')

@@ -1,0 +1,11 @@
+SELECT CAST(1 AS BIGINT) AS line_no,
+       'txn_id,status,internal_amount,settled_amount,settled_count,break_amount' AS line
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY status, txn_id) AS BIGINT),
+       CASE WHEN regexp_matches(txn_id, '[,"\r\n]|^ | $') THEN '"' || replace(txn_id, '"', '""') || '"' ELSE txn_id END
+       || ',' || status
+       || ',' || coalesce(CAST(internal_amount AS VARCHAR), '')
+       || ',' || coalesce(CAST(settled_amount AS VARCHAR), '')
+       || ',' || CAST(settled_count AS VARCHAR)
+       || ',' || CAST(break_amount AS VARCHAR)
+FROM outcomes WHERE status <> 'MATCHED'

@@ -1,0 +1,2 @@
+SELECT outcome_date, txn_id, status, internal_amount, settled_amount, settled_count, break_amount
+FROM dated_outcomes

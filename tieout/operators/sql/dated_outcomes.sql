@@ -1,0 +1,5 @@
+-- Outcomes labelled with the id's earliest valid entry date, else its earliest valid value date.
+SELECT coalesce(l.first_entry_date, r.first_value_date) AS outcome_date, o.*
+FROM outcomes o
+LEFT JOIN (SELECT txn_id, min(entry_date) AS first_entry_date FROM legs GROUP BY txn_id) l ON l.txn_id = o.txn_id
+LEFT JOIN (SELECT txn_id, min(value_date) AS first_value_date FROM recs GROUP BY txn_id) r ON r.txn_id = o.txn_id

@@ -1,0 +1 @@
+SELECT txn_id, settled_count, settled_amount FROM ext

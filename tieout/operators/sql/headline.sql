@@ -1,0 +1,6 @@
+SELECT CAST(coalesce(sum(break_amount), 0) AS DECIMAL(38, 2)) AS at_risk_amount,
+       CAST(coalesce(sum(CASE WHEN status = 'MATCHED' THEN internal_amount END), 0) AS DECIMAL(38, 2)) AS reconciled_amount,
+       CAST(count_if(status = 'MATCHED') AS BIGINT) AS matched_count,
+       CAST(count_if(status <> 'MATCHED') AS BIGINT) AS break_count,
+       CAST(count(*) AS BIGINT) AS key_count
+FROM outcomes

@@ -1,0 +1,4 @@
+SELECT s.status, CAST(coalesce(x.n, 0) AS BIGINT) AS expected, CAST(coalesce(d.n, 0) AS BIGINT) AS detected
+FROM (VALUES ('MATCHED', 0), ('AMOUNT_MISMATCH', 1), ('STUCK_UNSETTLED', 2), ('DUPLICATE', 3), ('EXCESS_CREDIT', 4)) s(status, ord)
+LEFT JOIN (SELECT label AS status, count(*) AS n FROM events GROUP BY label) x ON x.status = s.status
+LEFT JOIN (SELECT status, count(*) AS n FROM outcomes GROUP BY status) d ON d.status = s.status

@@ -1,0 +1 @@
+SELECT txn_id, internal_amount FROM internal

@@ -1,0 +1,3 @@
+SELECT CAST(row_number() OVER (ORDER BY status, txn_id) AS BIGINT) AS position,
+       txn_id, status, internal_amount, settled_amount, settled_count, break_amount
+FROM outcomes

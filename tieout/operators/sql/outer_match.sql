@@ -1,0 +1 @@
+SELECT txn_id, internal_amount, settled_count, settled_amount FROM joined

@@ -1,0 +1,3 @@
+SELECT txn_id, status, internal_amount, settled_amount, settled_count, break_amount,
+       CAST(0.01 AS DECIMAL(18, 2)) AS tolerance_used
+FROM outcomes
