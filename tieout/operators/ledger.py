@@ -18,17 +18,19 @@ from tieout.functions.money import money
 from tieout.functions.text import entry_parent
 from tieout.schemas import CREDIT, DEBIT, MONEY_SUM, MONEY_TOTAL, TOLERANCE
 
-ZERO = money("0.00")
+def zero():
+    """Zero as an amount."""
+    return money("0.00")
 
 
 def debit_amount():
     """The leg's amount on the debit side, 0 on the credit side."""
-    return F.when(F.col("side") == DEBIT, F.col("amount")).otherwise(ZERO)
+    return F.when(F.col("side") == DEBIT, F.col("amount")).otherwise(zero())
 
 
 def credit_amount():
     """The leg's amount on the credit side, 0 on the debit side."""
-    return F.when(F.col("side") == CREDIT, F.col("amount")).otherwise(ZERO)
+    return F.when(F.col("side") == CREDIT, F.col("amount")).otherwise(zero())
 
 
 def signed_amount():
@@ -114,7 +116,7 @@ def account_balances(legs: DataFrame) -> DataFrame:
 
 def global_balance(legs: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """One row: the whole ledger's net and whether it is within the tolerance."""
-    net = F.coalesce(F.sum(signed_amount()), ZERO).cast(MONEY_TOTAL)
+    net = F.coalesce(F.sum(signed_amount()), zero()).cast(MONEY_TOTAL)
     return legs.agg(net.alias("net")).withColumn("balanced", F.abs(F.col("net")) <= money(tolerance))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.money import money
-from tieout.operators.ledger import ZERO, credit_amount, debit_amount
+from tieout.operators.ledger import zero, credit_amount, debit_amount
 from tieout.schemas import (
     AMOUNT_MISMATCH,
     DUPLICATE,
@@ -141,7 +141,7 @@ def matched_view(state: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return state.select(
         *keep,
         "txn_id",
-        F.when(F.col("leg_count") > 0, F.coalesce(F.col("debits"), ZERO)).cast(MONEY_SUM).alias("internal_amount"),
+        F.when(F.col("leg_count") > 0, F.coalesce(F.col("debits"), zero())).cast(MONEY_SUM).alias("internal_amount"),
         F.coalesce(F.col("settled_count"), F.lit(0)).cast("bigint").alias("settled_count"),
         F.col("settled_amount").cast(MONEY).alias("settled_amount"),
     )
@@ -172,11 +172,11 @@ def classify(joined: DataFrame, tolerance=TOLERANCE, keep: tuple[str, ...] = ())
         .otherwise(F.lit(MATCHED))
     )
     at_risk = (
-        F.when(internal.isNull(), F.coalesce(settled, ZERO))
+        F.when(internal.isNull(), F.coalesce(settled, zero()))
         .when(count == 0, internal)
         .when(count > 1, settled * (count - 1))
         .when(gap > tol, gap)
-        .otherwise(ZERO)
+        .otherwise(zero())
     )
     return joined.select(
         *keep,

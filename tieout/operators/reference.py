@@ -71,12 +71,21 @@ LANDING_QUERIES = (
 )
 
 
+# Queries whose returned rows equal another query's.
+SAME_ROWS_AS = {
+    "incremental_outcome_merge": "reconcile_books",
+    "reconcile_report_bundle": "break_summary",
+    "orders_fault_selftest": "injected_vs_detected",
+}
+
+
 def _read(name: str) -> str:
     return resources.files("tieout.operators").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
 def reference_sql(query: str) -> str:
     """Complete DuckDB SQL for ``query`` over views named after the tables."""
+    query = SAME_ROWS_AS.get(query, query)
     chain = POSTING_CHAIN if query in POSTING_QUERIES else LANDING_CHAIN
     ctes = ",\n".join(f"{alias} AS (\n{_read(file).strip()}\n)" for alias, file in chain)
     return f"WITH {ctes}\n{_read(query).strip()}\n"
@@ -84,4 +93,4 @@ def reference_sql(query: str) -> str:
 
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL of every query that has one."""
-    return {q: reference_sql(q) for q in LANDING_QUERIES + POSTING_QUERIES}
+    return {q: reference_sql(q) for q in LANDING_QUERIES + POSTING_QUERIES + tuple(SAME_ROWS_AS)}
