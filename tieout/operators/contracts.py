@@ -16,37 +16,56 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import iso_date
 from tieout.functions.money import feed_amount_ok, feed_cents, ledger_amount_ok, ledger_cents
-from tieout.functions.text import default_currency, present
+from tieout.functions.text import default_currency
 from tieout.schemas import CREDIT, DEBIT, FEED_RULES, LEDGER_RULES, PENDING, SETTLED
 
 
-def ledger_violations() -> list[tuple[str, Column]]:
-    """(rule name, broken) for every ledger leg rule, in report order."""
+def ledger_rules() -> list[tuple[str, Column]]:
+    """(rule name, holds) for every ledger leg rule, in report order.
+
+    ``holds`` is NULL when a field it needs is NULL; callers treat that as
+    broken. Written this way, the valid-row filter pushes ``IS NOT NULL``,
+    ``IN`` and range tests down to the Parquet scan.
+    """
     rules = [
-        ("missing_entry_id", ~present(F.col("entry_id"))),
-        ("missing_txn_id", ~present(F.col("txn_id"))),
-        ("missing_entry_date", F.col("entry_date").isNull()),
-        ("missing_account", ~present(F.col("account"))),
-        ("bad_side", ~F.coalesce(F.col("side").isin(DEBIT, CREDIT), F.lit(False))),
-        ("bad_amount", ~ledger_amount_ok(F.col("amount"))),
+        ("missing_entry_id", F.col("entry_id") != F.lit("")),
+        ("missing_txn_id", F.col("txn_id") != F.lit("")),
+        ("missing_entry_date", F.col("entry_date").isNotNull()),
+        ("missing_account", F.col("account") != F.lit("")),
+        ("bad_side", F.col("side").isin(DEBIT, CREDIT)),
+        ("bad_amount", ledger_amount_ok(F.col("amount"))),
     ]
     assert tuple(name for name, _ in rules) == LEDGER_RULES
     return rules
 
 
-def feed_violations() -> list[tuple[str, Column]]:
-    """(rule name, broken) for every settlement record rule, in report order."""
+def feed_rules() -> list[tuple[str, Column]]:
+    """(rule name, holds) for every settlement record rule, in report order."""
     rules = [
-        ("missing_record_id", ~present(F.col("record_id"))),
-        ("missing_txn_id", ~present(F.col("txn_id"))),
-        ("bad_value_date", iso_date(F.col("value_date")).isNull()),
-        ("bad_amount", ~feed_amount_ok(F.col("amount"))),
-        ("bad_status", ~F.coalesce(F.col("status").isin(SETTLED, PENDING), F.lit(False))),
+        ("missing_record_id", F.col("record_id") != F.lit("")),
+        ("missing_txn_id", F.col("txn_id") != F.lit("")),
+        ("bad_value_date", iso_date(F.col("value_date")).isNotNull()),
+        ("bad_amount", feed_amount_ok(F.col("amount"))),
+        ("bad_status", F.col("status").isin(SETTLED, PENDING)),
     ]
     assert tuple(name for name, _ in rules) == FEED_RULES
     return rules
 
 
+def _broken(rules: list[tuple[str, Column]]) -> list[tuple[str, Column]]:
+    return [(name, ~F.coalesce(holds, F.lit(False))) for name, holds in rules]
+
+
+def ledger_violations() -> list[tuple[str, Column]]:
+    """(rule name, broken) for every ledger leg rule; ``broken`` is never NULL."""
+    return _broken(ledger_rules())
+
+
+def feed_violations() -> list[tuple[str, Column]]:
+    """(rule name, broken) for every settlement record rule; ``broken`` is never NULL."""
+    return _broken(feed_rules())
+
+
 def _reasons(rules: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules]))
 
@@ -55,6 +74,10 @@ def _any_broken(rules: list[tuple[str, Column]]) -> Column:
     return reduce(lambda a, b: a | b, [broken for _, broken in rules])
 
 
+def _all_hold(rules: list[tuple[str, Column]]) -> Column:
+    return reduce(lambda a, b: a & b, [holds for _, holds in rules])
+
+
 def ledger_rejects(ledger: DataFrame) -> DataFrame:
     """Every ledger row breaking a leg rule, with all rules it breaks."""
     rules = ledger_violations()
@@ -73,12 +96,12 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
 
 def valid_legs(ledger: DataFrame) -> DataFrame:
     """Ledger rows breaking no leg rule, as landed."""
-    return ledger.filter(~_any_broken(ledger_violations()))
+    return ledger.filter(_all_hold(ledger_rules()))
 
 
 def valid_records(feed: DataFrame) -> DataFrame:
     """Feed rows breaking no record rule, as landed."""
-    return feed.filter(~_any_broken(feed_violations()))
+    return feed.filter(_all_hold(feed_rules()))
 
 
 def ledger_amount_cents(ledger: DataFrame) -> DataFrame:
