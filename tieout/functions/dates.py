@@ -10,5 +10,9 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def iso_date(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd`` text naming a real calendar date; NULL otherwise."""
-    return F.when(F.regexp(text, F.lit(ISO_DATE_TEXT)), F.try_to_date(text, "yyyy-MM-dd"))
+    """Parse ``yyyy-MM-dd`` text naming a real calendar date; NULL otherwise.
+
+    The pattern fixes the shape, and the date cast then rejects days that do
+    not exist, such as 2026-02-30.
+    """
+    return F.when(F.regexp(text, F.lit(ISO_DATE_TEXT)), text.try_cast("date"))

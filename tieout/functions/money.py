@@ -17,8 +17,9 @@ from tieout.schemas import AMOUNT_LIMIT, MONEY
 
 # Characters trimmed from both ends of a delivered amount.
 AMOUNT_PADDING = " \t\r\n"
-# A delivered amount: optional sign, digits, optional point and digits.
-AMOUNT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# A usable delivered amount: an optional '+', leading zeros, at most 16 further
+# integer digits, and an optional point with digits. A '-' never passes.
+POSITIVE_AMOUNT_TEXT = r"^\+?0*[0-9]{1,16}(\.[0-9]+)?\z"
 
 
 def ledger_amount_ok(amount: Column) -> Column:
@@ -44,17 +45,13 @@ def trimmed_amount(amount: Column) -> Column:
 def feed_amount_ok(amount: Column) -> Column:
     """True when amount text is a plain decimal number above 0 and below 10^16.
 
-    Positivity and the bound are decided on the text itself, so neither a
-    long fraction nor leading zeros can change the outcome.
+    The number must have the shape above and at least one non-zero digit.
+    Both tests read the text itself, so neither a long fraction nor leading
+    zeros can change the outcome.
     """
     text = trimmed_amount(amount)
-    unsigned = F.regexp_replace(text, r"^[+-]", "")
-    integer_part = F.regexp_replace(F.substring_index(unsigned, ".", 1), "^0+", "")
     return F.coalesce(
-        F.regexp(text, F.lit(AMOUNT_TEXT))
-        & ~text.startswith("-")
-        & F.regexp(unsigned, F.lit("[1-9]"))
-        & (F.length(integer_part) <= len(str(AMOUNT_LIMIT)) - 1),
+        F.regexp(text, F.lit(POSITIVE_AMOUNT_TEXT)) & F.regexp(text, F.lit("[1-9]")),
         F.lit(False),
     )
 

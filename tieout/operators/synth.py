@@ -195,7 +195,6 @@ def injected_vs_detected(expected: DataFrame, outcomes: DataFrame) -> DataFrame:
     return (
         statuses.join(want, "status", "left")
         .join(got, "status", "left")
-        .orderBy("ord")
         .select(
             "status",
             F.coalesce(F.col("expected"), F.lit(0)).cast("bigint").alias("expected"),
