@@ -1,0 +1,46 @@
+"""The seeded cohort dataset: sizes, determinism, seed sensitivity and detection."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from tieout.operators import ledger as books
+from tieout.operators import matching, synth
+
+
+def test_default_cohorts_give_the_expected_sizes_and_breaks(spark):
+    ledger, feed, labels = synth.seeded_dataset(spark)
+    assert ledger.select("txn_id").distinct().count() == 94
+    assert ledger.count() == 188
+    assert feed.count() == 101
+    outcomes = matching.reconcile(ledger, feed)
+    assert outcomes.count() == 98
+    compared = {r["status"]: (r["expected"], r["detected"]) for r in synth.injected_vs_detected(labels, outcomes).collect()}
+    assert compared == {
+        "MATCHED": (80, 80),
+        "AMOUNT_MISMATCH": (6, 6),
+        "STUCK_UNSETTLED": (5, 5),
+        "DUPLICATE": (3, 3),
+        "EXCESS_CREDIT": (4, 4),
+    }
+    head = outcomes.filter("status != 'MATCHED'").agg({"break_amount": "sum"}).collect()[0][0]
+    assert head > 0
+
+
+def test_generated_books_balance_and_amounts_stay_in_range(spark):
+    ledger, feed, _ = synth.seeded_dataset(spark, seed=7, clean=300, mismatched=50)
+    assert books.global_balance(ledger).collect()[0]["balanced"] is True
+    low, high = ledger.agg({"amount": "min"}).collect()[0][0], ledger.agg({"amount": "max"}).collect()[0][0]
+    assert Decimal("10.00") <= low and high <= Decimal("5000.00")
+    assert feed.agg({"amount": "min"}).collect()[0][0] >= Decimal("0.50")
+    two_accounts = ledger.groupBy("txn_id").agg({"account": "count"}).filter("`count(account)` != 2").count()
+    distinct_accounts = ledger.groupBy("txn_id").agg({"account": "approx_count_distinct"}).collect()
+    assert two_accounts == 0 and all(r[1] == 2 for r in distinct_accounts)
+
+
+def test_same_seed_same_rows_other_seed_other_rows(spark):
+    a, _, _ = synth.seeded_dataset(spark, seed=1)
+    b, _, _ = synth.seeded_dataset(spark, seed=1)
+    c, _, _ = synth.seeded_dataset(spark, seed=2)
+    assert a.exceptAll(b).count() == 0
+    assert a.exceptAll(c).count() > 0
