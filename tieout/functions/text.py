@@ -41,3 +41,11 @@ def entry_parent(entry_id: Column) -> Column:
         entry_id.contains("-"),
         F.regexp_extract(entry_id, r"(?s)^(.*)-[^-]*\z", 1),
     ).otherwise(entry_id)
+
+
+def padded_id(prefix: str, number: Column, width: int = 5) -> Column:
+    """``prefix`` then ``number`` zero-padded to at least ``width`` digits, never truncated."""
+    digits = number.cast("string")
+    return F.concat(
+        F.lit(prefix), F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
+    )

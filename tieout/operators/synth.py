@@ -29,9 +29,13 @@ b 99, e 4             settled c and pending c                  MATCHED
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.text import padded_id
+
 from tieout.schemas import (
     AMOUNT_MISMATCH,
     CREDIT,
@@ -78,9 +82,7 @@ def _has_ledger_side() -> Column:
 
 
 def _txn_id() -> Column:
-    return F.when(
-        _has_ledger_side(), F.format_string("TXN-%05d", F.col("k"))
-    ).otherwise(F.format_string("TXN-ORPHAN-%05d", F.col("k")))
+    return F.when(_has_ledger_side(), padded_id("TXN-", F.col("k"))).otherwise(padded_id("TXN-ORPHAN-", F.col("k")))
 
 
 def intended_status() -> Column:
@@ -102,7 +104,7 @@ def intended_status() -> Column:
 
 
 def _dollars(cents: Column) -> Column:
-    return (cents.cast("decimal(20,0)") / 100).cast(MONEY)
+    return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
 
 
 def _account(index: Column) -> Column:
@@ -114,11 +116,11 @@ def posted_legs(events: DataFrame, key: str = "o_orderkey", price: str = "o_tota
 
     Every seventh key splits its debit into a third and the rest.
     """
-    keyed = _keyed(events, key, price, date).filter(_has_ledger_side())
+    keyed = _keyed(events, key, price, date).filter(_has_ledger_side()).withColumn("txn_id", padded_id("TXN-", F.col("k")))
     k, c = F.col("k"), F.col("c")
     debit_index = F.pmod(k, F.lit(8))
     credit_index = F.pmod(debit_index + 1 + F.pmod(F.floor(k / 8), F.lit(7)), F.lit(8))
-    txn = F.format_string("TXN-%05d", k)
+    txn = F.col("txn_id")
 
     def leg(suffix: str, side: str, index: Column, cents: Column) -> Column:
         return F.struct(
@@ -260,7 +262,7 @@ def seeded_dataset(
         .otherwise(F.lit("duplicated"))
     )
     books = spark.range(1, booked + 1).select(
-        F.format_string("TXN-%05d", i).alias("txn_id"),
+        padded_id("TXN-", i).alias("txn_id"),
         cohort.alias("cohort"),
         F.date_add(F.lit("2026-01-01").cast("date"), F.pmod(keyed_hash(seed, "day", i), F.lit(90)).cast("int")).alias("day"),
         (1000 + F.pmod(keyed_hash(seed, "amount", i), F.lit(499001))).alias("cents"),
@@ -302,9 +304,9 @@ def seeded_dataset(
     )
     booked_feed = books.select("txn_id", "day", F.inline(records))
     orphans = spark.range(1, orphaned + 1).select(
-        F.format_string("TXN-ORPHAN-%05d", i).alias("txn_id"),
+        padded_id("TXN-ORPHAN-", i).alias("txn_id"),
         F.date_add(F.lit("2026-01-01").cast("date"), F.pmod(keyed_hash(seed, "orphan_day", i), F.lit(90)).cast("int")).alias("day"),
-        F.concat(F.lit("EXT-"), F.format_string("TXN-ORPHAN-%05d", i)).alias("record_id"),
+        F.concat(F.lit("EXT-"), padded_id("TXN-ORPHAN-", i)).alias("record_id"),
         F.lit(SETTLED).alias("status"),
         (1000 + F.pmod(keyed_hash(seed, "orphan_amount", i), F.lit(499001))).alias("cents"),
     )
