@@ -116,3 +116,20 @@ def test_scan_fails_on_a_missing_required_column(spark, scratch_dir):
     path = write_text(f"{scratch_dir}/feed/part-1.csv", "record_id,txn_id,amount\nR1,T1,1.00\n")
     with pytest.raises(csv.CsvLayoutError):
         csv.scan_csv(spark, os.path.dirname(path), csv.FEED_LANDING, f"{scratch_dir}/staging")
+
+
+def test_empty_export_still_has_its_header(spark, scratch_dir):
+    legs = contracts.clean_ledger(ledger(spark, []))
+    back = csv.export_csv(legs, csv.ledger_export_columns(), f"{scratch_dir}/empty.csv")
+    assert back.count() == 0
+    assert file_lines(f"{scratch_dir}/empty.csv") == ["entry_id,txn_id,date,account,side,amount,currency"]
+
+
+def test_dated_outcomes_are_partitioned_and_alerts_hold_only_dates_over_the_threshold(spark, tables, scratch_dir):
+    folder = tables("odd")
+    dated = jobs.date_partitioned_outcomes(ledger_in(spark, folder), feed_in(spark, folder), f"{scratch_dir}/dated")
+    assert glob.glob(f"{scratch_dir}/dated/outcomes/outcome_date=*/part-*")
+    daily = jobs.at_risk_alerts(dated, f"{scratch_dir}/alerts", "500.00")
+    alerts = spark.read.parquet(f"{scratch_dir}/alerts/alerts")
+    assert alerts.count() == daily.filter("alert").count() > 0
+    assert alerts.filter("at_risk_amount <= 500.00").count() == 0

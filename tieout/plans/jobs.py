@@ -18,10 +18,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tieout.operators import contracts, gate, matching, reporting, synth
-from tieout.schemas import CLEAN_FEED, TOLERANCE
+from tieout.schemas import CLEAN_FEED, FEED_QUARANTINE, TOLERANCE
 from tieout.sources import csv, reports
 from tieout.sources.tables import write_table
 
@@ -178,16 +177,6 @@ def at_risk_alerts(dated_outcomes: DataFrame, out_dir: str, threshold: Decimal |
     return daily
 
 
-FEED_QUARANTINE = T.StructType(
-    [
-        T.StructField("record_id", T.StringType()),
-        T.StructField("txn_id", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("reasons", T.ArrayType(T.StringType())),
-    ]
-)
-
-
 class SelfTestFailed(AssertionError):
     """Detected break counts differ from the injected ones."""
 
