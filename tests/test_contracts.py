@@ -125,3 +125,16 @@ def test_reject_counts_are_zero_filled(spark):
     rows = [leg("T", "bad", -1.0), leg("T", "debit", 1.0)]
     counts = {r["rule"]: r["rejected_rows"] for r in contracts.ledger_reject_counts(ledger(spark, rows)).collect()}
     assert counts["bad_side"] == 1 and counts["bad_amount"] == 1 and counts["ANY"] == 1 and counts["ALL"] == 2
+
+
+def test_quality_by_delivery_file(spark):
+    rows = [
+        record("T1", "10.00", file_name="f1", record_id="a"),
+        record("T1", "10.00", file_name="f1", record_id="a"),
+        record("T2", "abc", file_name="f1", record_id="b"),
+        record("", "1,0", status="failed", file_name="f2", record_id="c"),
+    ]
+    got = {r["file_name"]: r.asDict() for r in contracts.feed_quality_by_file(feed(spark, rows)).collect()}
+    assert (got["f1"]["records"], got["f1"]["rejected"], got["f1"]["bad_amount"]) == (3, 1, 1)
+    assert (got["f2"]["records"], got["f2"]["rejected"]) == (1, 1)
+    assert (got["f2"]["missing_txn_id"], got["f2"]["bad_amount"], got["f2"]["bad_status"], got["f2"]["bad_value_date"]) == (1, 1, 1, 0)

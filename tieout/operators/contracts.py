@@ -172,3 +172,17 @@ def ledger_reject_counts(ledger: DataFrame) -> DataFrame:
 def feed_reject_counts(feed: DataFrame) -> DataFrame:
     """Rejected feed rows per rule, plus ANY and ALL; zero-filled."""
     return _reject_counts(feed, feed_violations())
+
+
+def feed_quality_by_file(feed: DataFrame) -> DataFrame:
+    """Per delivery file: records received, records rejected, and rejections per rule.
+
+    One aggregate grouped by file name, combined in each map task, so a
+    delivery file holding most of the rows is no harder than any other.
+    """
+    rules = feed_violations()
+    return feed.groupBy("file_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count_if(_any_broken(rules)).cast("bigint").alias("rejected"),
+        *[F.count_if(broken).cast("bigint").alias(name) for name, broken in rules],
+    )

@@ -40,6 +40,7 @@ LANDING_QUERIES = (
     "feed_rejects",
     "ledger_reject_counts",
     "feed_reject_counts",
+    "feed_quality_by_file",
     "ledger_amount_cents",
     "feed_amount_cents",
     "ledger_ingest",

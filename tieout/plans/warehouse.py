@@ -52,6 +52,10 @@ def feed_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.feed_reject_counts(feed_in(spark, folder))
 
 
+def feed_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return contracts.feed_quality_by_file(feed_in(spark, folder))
+
+
 def ledger_amount_cents(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.ledger_amount_cents(ledger_in(spark, folder))
 
