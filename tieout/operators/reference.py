@@ -1,7 +1,8 @@
 """DuckDB SQL stating what the queries return, used to test the Spark jobs.
 
-Each query's SQL is a body in ``sql/<query>.sql`` over common table
-expressions that are also kept in ``sql/``. Queries over the landing tables
+Each query's SQL is a body in ``<package>/sql/<query>.sql``, beside the code
+of that query (``operators``, ``plans`` or ``sources``), over common table
+expressions kept in ``operators/sql``. Queries over the landing tables
 (``ledger_entries``, ``settlement_feed``, ``break_types``) share one chain.
 Posting queries over ``orders`` use a chain in which the posted legs and the
 injected records take the place of the clean ledger and feed.
@@ -80,8 +81,15 @@ SAME_ROWS_AS = {
 }
 
 
+SQL_PACKAGES = ("tieout.operators", "tieout.plans", "tieout.sources")
+
+
 def _read(name: str) -> str:
-    return resources.files("tieout.operators").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    for package in SQL_PACKAGES:
+        path = resources.files(package).joinpath("sql", f"{name}.sql")
+        if path.is_file():
+            return path.read_text(encoding="utf-8")
+    raise KeyError(f"no reference SQL named {name!r}")
 
 
 def reference_sql(query: str) -> str:
