@@ -114,9 +114,16 @@ def transaction_facts(legs: DataFrame, records: DataFrame) -> DataFrame:
     return _leg_facts(legs).unionByName(_record_facts(records))
 
 
-def transaction_state(legs: DataFrame, records: DataFrame) -> DataFrame:
-    """Per transaction id: leg count, debits, credits, records, settled count and maximum, first dates."""
-    return transaction_facts(legs, records).groupBy("txn_id").agg(*_state_aggregates())
+def transaction_state(legs: DataFrame, records: DataFrame, with_dates: bool = True) -> DataFrame:
+    """Per transaction id: leg count, debits, credits, records, settled count and maximum, first dates.
+
+    ``with_dates=False`` leaves out the first dates, for callers that keep
+    the state between runs and never need them.
+    """
+    aggregates = _state_aggregates()
+    if not with_dates:
+        aggregates = aggregates[:-2]
+    return transaction_facts(legs, records).groupBy("txn_id").agg(*aggregates)
 
 
 def merge_states(*states: DataFrame) -> DataFrame:
