@@ -7,8 +7,8 @@ sort-merge join. A hot transaction id is combined inside each map task
 before anything moves.
 
 The per-id aggregate (``transaction_state``) holds only sums, counts, a
-maximum and minimums, so two states merge exactly. The incremental and
-streaming jobs rely on that.
+maximum and minimums, so it can be kept running as rows arrive. The
+incremental and streaming jobs rely on that.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.money import money
-from tieout.operators.ledger import zero, credit_amount, debit_amount
+from tieout.operators.ledger import credit_amount, debit_amount, zero
 from tieout.schemas import (
     AMOUNT_MISMATCH,
     DUPLICATE,
@@ -33,18 +33,6 @@ from tieout.schemas import (
     TOLERANCE,
 )
 
-STATE_COLUMNS = (
-    "txn_id",
-    "leg_count",
-    "debits",
-    "credits",
-    "record_count",
-    "settled_count",
-    "settled_amount",
-    "first_entry_date",
-    "first_value_date",
-)
-
 
 def check_tolerance(tolerance) -> Decimal:
     """A tolerance must be a non-negative amount with at most two decimals."""
@@ -126,23 +114,6 @@ def transaction_state(legs: DataFrame, records: DataFrame, with_dates: bool = Tr
     return transaction_facts(legs, records).groupBy("txn_id").agg(*aggregates)
 
 
-def merge_states(*states: DataFrame) -> DataFrame:
-    """Combine per-id states computed over disjoint sets of rows."""
-    union = states[0]
-    for state in states[1:]:
-        union = union.unionByName(state)
-    return union.groupBy("txn_id").agg(
-        F.sum("leg_count").cast("bigint").alias("leg_count"),
-        F.sum("debits").cast(MONEY_SUM).alias("debits"),
-        F.sum("credits").cast(MONEY_SUM).alias("credits"),
-        F.sum("record_count").cast("bigint").alias("record_count"),
-        F.sum("settled_count").cast("bigint").alias("settled_count"),
-        F.max("settled_amount").alias("settled_amount"),
-        F.min("first_entry_date").alias("first_entry_date"),
-        F.min("first_value_date").alias("first_value_date"),
-    )
-
-
 def matched_view(state: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The joined roll-ups: internal amount, settled count and settled amount per id."""
     return state.select(
