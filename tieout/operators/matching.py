@@ -177,6 +177,16 @@ def reconcile(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE) -> DataF
     return outcomes_from_state(transaction_state(legs, records), tolerance)
 
 
+def dated_outcomes(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE) -> DataFrame:
+    """Outcomes led by ``outcome_date``: the id's earliest valid entry_date, else its earliest value_date.
+
+    Dates only label the result; they never split the match.
+    """
+    state = transaction_state(legs, records)
+    dated = state.withColumn("outcome_date", F.coalesce(F.col("first_entry_date"), F.col("first_value_date")))
+    return outcomes_from_state(dated, tolerance, keep=("outcome_date",))
+
+
 def reconcile_at_tolerance(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE) -> DataFrame:
     """Outcomes under a chosen tolerance, which is repeated on every row."""
     tol = check_tolerance(tolerance)

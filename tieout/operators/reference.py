@@ -70,6 +70,8 @@ LANDING_QUERIES = (
     "feed_csv_export",
     "summary_csv",
     "breaks_csv",
+    "breaks_by_account",
+    "break_aging",
 )
 
 

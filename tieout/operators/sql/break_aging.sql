@@ -1,0 +1,13 @@
+-- Breaks aged in days from their outcome date to the latest outcome date, in buckets.
+SELECT as_of_date,
+       CASE WHEN age < 0 THEN 0 WHEN age <= 7 THEN 1 WHEN age <= 30 THEN 2
+            WHEN age <= 60 THEN 3 WHEN age <= 90 THEN 4 ELSE 5 END AS bucket_order,
+       CASE WHEN age < 0 THEN 'after as-of date' WHEN age <= 7 THEN '0-7 days' WHEN age <= 30 THEN '8-30 days'
+            WHEN age <= 60 THEN '31-60 days' WHEN age <= 90 THEN '61-90 days' ELSE 'over 90 days' END AS age_bucket,
+       status AS break_type,
+       CAST(count(*) AS BIGINT) AS break_count,
+       CAST(coalesce(sum(break_amount), 0) AS DECIMAL(38, 2)) AS at_risk_amount
+FROM (SELECT m.as_of_date, d.status, d.break_amount, date_diff('day', d.outcome_date, m.as_of_date) AS age
+      FROM dated_outcomes d, (SELECT max(outcome_date) AS as_of_date FROM dated_outcomes) m
+      WHERE d.status <> 'MATCHED') a
+GROUP BY ALL

@@ -1,0 +1,12 @@
+-- Each broken id once under every account its valid legs touch; excess credits under a NULL account.
+SELECT p.account, o.status AS break_type, CAST(count(*) AS BIGINT) AS break_count,
+       CAST(coalesce(sum(o.break_amount), 0) AS DECIMAL(38, 2)) AS at_risk_amount,
+       CAST(coalesce(sum(p.debits), 0) AS DECIMAL(38, 2)) AS account_debits,
+       CAST(coalesce(sum(p.credits), 0) AS DECIMAL(38, 2)) AS account_credits
+FROM outcomes o
+LEFT JOIN (SELECT txn_id, account,
+                  sum(CASE WHEN side = 'debit' THEN amount ELSE 0 END) AS debits,
+                  sum(CASE WHEN side = 'credit' THEN amount ELSE 0 END) AS credits
+           FROM legs GROUP BY txn_id, account) p ON p.txn_id = o.txn_id
+WHERE o.status <> 'MATCHED'
+GROUP BY p.account, o.status

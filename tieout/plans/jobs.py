@@ -162,9 +162,7 @@ def date_partitioned_outcomes(ledger: DataFrame, feed: DataFrame, out_dir: str)
     never split the match. A rebalance before the write spreads each date
     over tasks and splits a hot date.
     """
-    state = matching.transaction_state(contracts.clean_ledger(ledger), contracts.clean_feed(feed))
-    dated = state.withColumn("outcome_date", F.coalesce(F.col("first_entry_date"), F.col("first_value_date")))
-    result = matching.outcomes_from_state(dated, TOLERANCE, keep=("outcome_date",))
+    result = matching.dated_outcomes(contracts.clean_ledger(ledger), contracts.clean_feed(feed), TOLERANCE)
     path = f"{out_dir}/outcomes"
     result.hint("rebalance", "outcome_date").write.mode("overwrite").partitionBy("outcome_date").parquet(path)
     return ledger.sparkSession.read.parquet(path).select(*result.columns)

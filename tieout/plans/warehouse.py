@@ -188,6 +188,17 @@ def at_risk_alert(spark: SparkSession, folder: str, threshold: Decimal | str = D
     return jobs.at_risk_alerts(dated, out, threshold)
 
 
+def breaks_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Broken transactions and money at risk per ledger account and break type, for routing to account owners."""
+    legs = _legs(spark, folder)
+    return reporting.breaks_by_account(legs, matching.reconcile(legs, _records(spark, folder)))
+
+
+def break_aging(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Open breaks per age bucket and break type, so the oldest unsettled items are chased first."""
+    return reporting.break_aging(matching.dated_outcomes(_legs(spark, folder), _records(spark, folder)), as_of)
+
+
 def incremental_outcome_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Replay landed rows in weekly arrival batches into a new incremental outcome store."""
     store = incremental.OutcomeStore(spark, fresh_dir(spark, "incremental_outcome_merge"))

@@ -36,6 +36,17 @@ BREAK_TYPES = (AMOUNT_MISMATCH, STUCK_UNSETTLED, DUPLICATE, EXCESS_CREDIT)
 # Every outcome status, the clean one first.
 STATUSES = (MATCHED,) + BREAK_TYPES
 
+# Break aging buckets as (label, fewest days, most days); the last has no upper end.
+# Breaks dated after the as-of date fall before them, in AHEAD_OF_AS_OF.
+AGING_BUCKETS = (
+    ("0-7 days", 0, 7),
+    ("8-30 days", 8, 30),
+    ("31-60 days", 31, 60),
+    ("61-90 days", 61, 90),
+    ("over 90 days", 91, None),
+)
+AHEAD_OF_AS_OF = "after as-of date"
+
 # Ledger leg rules, in the order their names are reported.
 LEDGER_RULES = (
     "missing_entry_id",
