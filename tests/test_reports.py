@@ -30,7 +30,7 @@ def test_breaks_by_account_counts_each_broken_id_once_per_account(spark):
     legs_df, records_df = _inputs(spark, legs, records)
     got = {
         (r["account"], r["break_type"]): (r["break_count"], r["at_risk_amount"], r["account_debits"], r["account_credits"])
-        for r in reporting.breaks_by_account(legs_df, matching.reconcile(legs_df, records_df)).collect()
+        for r in reporting.breaks_by_account(legs_df, records_df).collect()
     }
     d = Decimal
     assert got == {
@@ -42,9 +42,30 @@ def test_breaks_by_account_counts_each_broken_id_once_per_account(spark):
     }
 
 
+def test_breaks_by_account_with_pending_and_repeated_records(spark):
+    legs = pair("T-PEND", 25.0) + pair("T-DUP", 40.0)
+    records = [
+        record("T-PEND", "25.00", status="pending"),
+        record("T-ORPHAN", "15.00", status="pending"),
+    ] + [record("T-DUP", "40.00", record_id=f"EXT-T-DUP-{i}") for i in range(3)]
+    legs_df, records_df = _inputs(spark, legs, records)
+    got = {
+        (r["account"], r["break_type"]): (r["break_count"], r["at_risk_amount"])
+        for r in reporting.breaks_by_account(legs_df, records_df).collect()
+    }
+    d = Decimal
+    assert got == {
+        ("1000:cash", "STUCK_UNSETTLED"): (1, d("25.00")),
+        ("4000:revenue", "STUCK_UNSETTLED"): (1, d("25.00")),
+        ("1000:cash", "DUPLICATE"): (1, d("80.00")),
+        ("4000:revenue", "DUPLICATE"): (1, d("80.00")),
+        (None, "EXCESS_CREDIT"): (1, d("0.00")),
+    }
+
+
 def test_breaks_by_account_is_empty_when_everything_matches(spark):
     legs_df, records_df = _inputs(spark, pair("T1", 5.0), [record("T1", "5.00")])
-    assert reporting.breaks_by_account(legs_df, matching.reconcile(legs_df, records_df)).count() == 0
+    assert reporting.breaks_by_account(legs_df, records_df).count() == 0
 
 
 def _bucket(age: int) -> tuple[int, str]:
@@ -116,3 +137,4 @@ def test_break_aging_rejects_a_bad_date(spark):
     dated, *_ = _aging_inputs(spark)
     with pytest.raises(ValueError):
         reporting.break_aging(dated, "2026-13-01")
+

@@ -114,6 +114,16 @@ def transaction_state(legs: DataFrame, records: DataFrame, with_dates: bool = Tr
     return transaction_facts(legs, records).groupBy("txn_id").agg(*aggregates)
 
 
+def account_rows(legs: DataFrame) -> DataFrame:
+    """Valid legs cut to one row per (txn_id, account): leg count, debits, credits, first entry date."""
+    return legs.groupBy("txn_id", "account").agg(
+        F.count(F.lit(1)).cast("bigint").alias("leg_count"),
+        F.sum(debit_amount()).cast(MONEY_SUM).alias("debits"),
+        F.sum(credit_amount()).cast(MONEY_SUM).alias("credits"),
+        F.min("entry_date").alias("first_entry_date"),
+    )
+
+
 def matched_view(state: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The joined roll-ups: internal amount, settled count and settled amount per id."""
     return state.select(

@@ -190,8 +190,7 @@ def at_risk_alert(spark: SparkSession, folder: str, threshold: Decimal | str = D
 
 def breaks_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Broken transactions and money at risk per ledger account and break type, for routing to account owners."""
-    legs = _legs(spark, folder)
-    return reporting.breaks_by_account(legs, matching.reconcile(legs, _records(spark, folder)))
+    return reporting.breaks_by_account(_legs(spark, folder), _records(spark, folder))
 
 
 def break_aging(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
