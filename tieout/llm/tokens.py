@@ -12,7 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-MAX_KEPT = 1_500_000
+MAX_KEPT = 1_200_000
+PUNCTUATION = ".,;:!?"
 GROUP_BYTES = 2_000_000
 _PROBE = "Ab, cd. one, Two; three! four? x7 it's"
 _encoders: dict[int, WordEncoder] = {}
@@ -31,6 +32,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.kept: dict[str, bytes] = {}
+        self.reserved = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         whole = self._ids(_PROBE)
         self.by_word = whole == b"".join(map(self._ids, _PROBE.split()))
         self.by_letters = self.by_word and whole == b"".join(
@@ -43,17 +45,22 @@ class WordEncoder:
 
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
-        letters = word.rstrip(".,;:!?")
+        letters = word.rstrip(PUNCTUATION)
         return (letters, word[len(letters) :]) if letters.isalpha() else (word, "")
 
     def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of ``words``; those of their parts are kept for later texts while there is room."""
-        split = {}
-        for word in words:
-            text = word.decode("utf-8")
-            letters, rest = self._parts(text) if self.by_letters else (text, "")
-            split[word] = (letters.lower() if self.ignores_case and letters.isascii() else letters, rest)
-        new = list({part for parts in split.values() for part in parts}.difference(self.kept))
+        joined = b"\n".join(words)
+        lowered = joined.lower()
+        if self.ignores_case and not any(token in lowered for token in self.reserved):
+            joined = lowered
+        texts = joined.decode("utf-8").split("\n") if words else []
+        tails = [""] * len(texts)
+        if self.by_letters:
+            for at, text in enumerate(texts):
+                if text[-1] in PUNCTUATION:
+                    texts[at], tails[at] = self._parts(text)
+        new = list(set(texts).union(tails).difference(self.kept))
         found: dict[str, bytes] = {}
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
@@ -66,7 +73,10 @@ class WordEncoder:
             found = self.kept
         else:
             found = ChainMap(found, self.kept)
-        return {word: found[letters] + found[rest] for word, (letters, rest) in split.items()}
+        return {
+            word: found[text] + found[tail] if tail else found[text]
+            for word, text, tail in zip(words, texts, tails, strict=True)
+        }
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
