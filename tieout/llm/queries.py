@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import packing, token_files
+from tieout.llm import packing, repeated_passages, token_files
 from tieout.sources.paths import fresh_dir
 from tieout.sources.tables import table_path
 
@@ -43,3 +43,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer_path(), end_id=0, capacity=SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each document keeps once passages of 20 words seen earlier are gone."""
+    kept = repeated_passages.remove_repeats(table(spark, folder, "documents"), size=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
