@@ -10,12 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import packing, repeated_passages, token_files
+from tieout.llm import packing, phrase_prints, repeated_passages, simhash, token_files
 from tieout.sources.paths import fresh_dir
 from tieout.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+SHINGLE_WORDS = 3
+MAX_BITS = 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +51,13 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document keeps once passages of 20 words seen earlier are gone."""
     kept = repeated_passages.remove_repeats(table(spark, folder, "documents"), size=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near copies."""
+    return simhash.near_duplicates(table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BITS)
+
+
+def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike each document's fingerprint is to those of an edited version and of the next document."""
+    return phrase_prints.compare_with_edits(table(spark, folder, "documents"))
