@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import packing, phrase_prints, repeated_passages, simhash, token_files
+from tieout.llm import decontamination, packing, phrase_prints, repeated_passages, simhash, token_files, toxicity
 from tieout.sources.paths import fresh_dir
 from tieout.sources.tables import table_path
 
@@ -61,3 +61,26 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """How alike each document's fingerprint is to those of an edited version and of the next document."""
     return phrase_prints.compare_with_edits(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark item found in a document, with the best window and its similarity."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def _remainder(parts: int) -> Column:
+    """A document's fixed share of ``parts``, by which rows are held out from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; a quarter of the labels is held out from training."""
+    docs = table(spark, folder, "documents")
+    found = toxicity.toxicity(docs, labelled_texts(spark, folder, docs))
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def labelled_texts(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    """The texts and labels that toxicity models may learn from."""
+    labels = table(spark, folder, "labels").where(_remainder(4) != 2).select("doc_id", "toxic")
+    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
