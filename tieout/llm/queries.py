@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import decontamination, packing, phrase_prints, repeated_passages, simhash, token_files, toxicity
+from tieout.llm import decontamination, markov, packing, phrase_prints, repeated_passages, simhash, token_files, toxicity
 from tieout.sources.paths import fresh_dir
 from tieout.sources.tables import table_path
 
@@ -84,3 +84,10 @@ def labelled_texts(spark: SparkSession, folder: str, docs: DataFrame) -> DataFra
     """The texts and labels that toxicity models may learn from."""
     labels = table(spark, folder, "labels").where(_remainder(4) != 2).select("doc_id", "toxic")
     return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a language model; a seventh is held out from training."""
+    docs = table(spark, folder, "documents")
+    found = markov.score_texts(docs, docs.where(_remainder(7) != 2))
+    return found.withColumn("held_out", _remainder(7) == 2)
