@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import decontamination, markov, packing, phrase_prints, repeated_passages, simhash, token_files, toxicity
+from tieout.llm import (
+    decontamination,
+    markov,
+    packing,
+    pages,
+    personal_data,
+    phrase_prints,
+    repeated_passages,
+    simhash,
+    token_files,
+    toxicity,
+)
 from tieout.sources.paths import fresh_dir
 from tieout.sources.tables import table_path
 
@@ -91,3 +102,16 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     found = markov.score_texts(docs, docs.where(_remainder(7) != 2))
     return found.withColumn("held_out", _remainder(7) == 2)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article's text of every web page."""
+    return pages.extract(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data: by the rules alone, and with what the model adds."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    counts = [personal_data.amount("base", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    base = F.sha2(personal_data.written("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, personal_data.written("spans").alias("spans"))

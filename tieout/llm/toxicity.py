@@ -15,8 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tieout.llm.words import MAX_KEPT, byte_texts
 
@@ -24,6 +26,7 @@ ORDER = 5
 DISCOUNT = 2
 SAMPLE_PER_CLASS = 1_500
 WORST_WORDS = 2
+RAW = "toxicity_raw"
 
 
 def letters(word: bytes) -> str:
@@ -96,8 +99,9 @@ def calibrate(scores: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tup
 
 
 def toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
-    """doc_id, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold``) of every row of ``docs`` (doc_id, text).
+    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold``) for the column ``text``.
 
+    All other columns stay, but for those two, which are replaced.
     The models learn from up to ``per_class`` toxic and as many ordinary rows of ``labelled`` (text, toxic), chosen by
     a hash of the text. Rows with a null label are ignored. If a class has no rows, every score is the
     share of toxic rows. Null and empty texts are scored like any text without toxic words.
@@ -133,22 +137,22 @@ def toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, per_c
         counted = sample.select("text", "toxic").mapInArrow(count, "gram string, toxic bigint, ordinary bigint")
         summed = counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
         known = spark.sparkContext.broadcast({r[0]: (r[1], r[2]) for r in summed.collect()})
-        examples = _scored(sample.select(F.col("toxic").cast("bigint").alias("doc_id"), "text"), known).toPandas()
-        toxic = examples["doc_id"].to_numpy()
+        examples = _scored(sample.select("toxic", "text"), known).select("toxic", RAW).toPandas()
+        toxic = examples["toxic"].to_numpy()
         shares = np.where(toxic == 1, rate / max(1, toxic.sum()), (1 - rate) / max(1, (1 - toxic).sum()))
-        slope, intercept = calibrate(examples["raw"].to_numpy(), toxic, shares * len(toxic))
-    score = F.lit(rate) if known.value is None else 1 / (1 + F.exp(-(F.col("raw") * slope + intercept)))
-    scored = _scored(docs.select(F.col("doc_id").cast("bigint"), "text"), known).select("doc_id", score.alias("score"))
+        slope, intercept = calibrate(examples[RAW].to_numpy(), toxic, shares * len(toxic))
+    score = F.lit(rate) if known.value is None else 1 / (1 + F.exp(-(F.col(RAW) * slope + intercept)))
+    scored = _scored(docs.drop("score", "predicted"), known).withColumn("score", score).drop(RAW)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _scored(docs: DataFrame, known) -> DataFrame:
-    """Each text's raw score under the shared gram counts."""
+def _scored(docs: DataFrame, known: Broadcast[dict | None]) -> DataFrame:
+    """``docs`` with each text's raw score under the shared gram counts."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordScores(known.value or {})
         for batch in batches:
             raw = pa.array([words.of(text) for text in byte_texts(batch)], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), raw], names=["doc_id", "raw"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, raw], names=[*batch.schema.names, RAW])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(score, "doc_id bigint, raw double")
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(RAW, T.DoubleType())]))
