@@ -8,25 +8,34 @@ single benchmark shingle can't be alike and get no fingerprint.
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.words import WordHashes, byte_texts, letters_and_digits, window_hashes
+from tieout.llm.words import byte_texts, window_hashes
 
 BLOCKS = 8
 MAX_BITS = 20
 BLOCK_BITS = MAX_BITS // BLOCKS
 ITEM_BLOCK_CHARS = 20_000_000
 _FILTER = 1 << 22
+PUNCTUATION = string.punctuation.encode()
 LEAKS = "doc_id bigint, item_id bigint, start_word bigint, similarity double"
 
 
+def _plain_words(text: bytes | None) -> list[bytes]:
+    """Words in lower case without ASCII punctuation."""
+    return (text or b"").decode("utf-8").lower().encode().translate(None, PUNCTUATION).split()
+
+
 def _window_prints(shingles: np.ndarray, width: int) -> np.ndarray:
     """The SimHash fingerprint of every ``width`` consecutive shingles."""
     bits = np.unpackbits(shingles.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
@@ -64,7 +73,8 @@ class Items:
     """All items of one block of the benchmark."""
 
     def __init__(self, items: list[tuple[int, bytes]], shingle_words: int, least: float):
-        self.hashes, self.least = WordHashes(letters_and_digits), least
+        self.least = least
+        self.hashes = {w: xxhash.xxh64_intdigest(w) | 1 for _, text in items for w in _plain_words(text)}
         by_size: dict[tuple[int, int], list[tuple[int, np.ndarray]]] = {}
         for item_id, text in items:
             words = self.words(text)
@@ -78,8 +88,9 @@ class Items:
         self.maybe = {s: np.bincount((k % np.uint64(_FILTER)).astype(np.int64), minlength=_FILTER) > 0 for s, k in self.known.items()}
 
     def words(self, text: bytes | None) -> np.ndarray:
-        hashes = self.hashes.of((text or b"").split())
-        return hashes[hashes != 0]
+        """Hashes of a text's words; 0 for words that no item has."""
+        words = _plain_words(text)
+        return np.fromiter(map(self.hashes.get, words, repeat(0)), dtype=np.uint64, count=len(words))
 
     def leaks(self, text: bytes | None) -> dict[int, tuple[float, int]]:
         """For each item found in the text, the best similarity and the word where that window starts."""
@@ -113,7 +124,7 @@ class Items:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, least: float = 0.8) -> DataFrame:
     """Each pair of a document (doc_id, text) and a benchmark item (item_id, text) found in it.
 
-    Case and punctuation don't count; ``start_word`` counts the words with letters or digits before the best
+    Case and ASCII punctuation don't count; ``start_word`` counts the words before the best
     window. Null and wordless texts match nothing. Items shorter than a shingle must occur whole. Repeated rows give repeated
     pairs. The benchmark is sent to the executors in blocks of at most about 20 MB, each tried on all documents.
     """

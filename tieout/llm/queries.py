@@ -87,14 +87,13 @@ def _remainder(parts: int) -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity; a quarter of the labels is held out from training."""
     docs = table(spark, folder, "documents")
-    found = toxicity.toxicity(docs, labelled_texts(spark, folder, docs))
+    found = toxicity.toxicity(docs, docs, training_labels(spark, folder))
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", "predicted")
 
 
-def labelled_texts(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
-    """The texts and labels that toxicity models may learn from."""
-    labels = table(spark, folder, "labels").where(_remainder(4) != 2).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that toxicity models may learn from."""
+    return table(spark, folder, "labels").where(_remainder(4) != 2).select("doc_id", "toxic")
 
 
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tieout.llm.storage import stored
 from tieout.llm.words import MAX_KEPT, byte_texts
 
 ORDER = 5
@@ -98,28 +99,27 @@ def calibrate(scores: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tup
     return float(found[0]), float(found[1])
 
 
-def toxicity(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
+def toxicity(
+    docs: DataFrame, corpus: DataFrame, labels: DataFrame, threshold: float = 0.3, per_class: int = SAMPLE_PER_CLASS
+) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold``) for the column ``text``.
 
     All other columns stay, but for those two, which are replaced.
-    The models learn from up to ``per_class`` toxic and as many ordinary rows of ``labelled`` (text, toxic), chosen by
-    a hash of the text. Rows with a null label are ignored. If a class has no rows, every score is the
+    The models learn from up to ``per_class`` toxic and as many ordinary rows of ``labels`` (doc_id, toxic), chosen by
+    a hash of the id, and their texts in ``corpus`` (doc_id, text). Null labels and ids are ignored. If a class has no rows, every score is the
     share of toxic rows. Null and empty texts are scored like any text without toxic words.
     """
     spark = docs.sparkSession
-    labelled = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
+    labelled = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1) AND doc_id IS NOT NULL")
     totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    sizes = {label: min(per_class, totals.get(label, 0)) for label in (0, 1)}
     rate = totals.get(1, 0) / max(1, sum(totals.values()))
     known = spark.sparkContext.broadcast(None)
     slope = intercept = 0.0
-    if all(sizes.values()):
-        hashed = labelled.withColumn("hash", F.xxhash64("text"))
-        sample = hashed.where("false")
-        for label, size in sizes.items():
-            own = hashed.where(F.col("toxic") == label)
-            last = own.select("hash").orderBy("hash").limit(size).agg(F.max("hash")).first()[0]
-            sample = sample.union(own.where(F.col("hash") <= last).dropDuplicates(["hash"]))
+    if len(totals) == 2:
+        by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = labelled.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_class)
+        texts = corpus.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        sample = stored(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = [Counter(), Counter()]

@@ -6,8 +6,6 @@ which is what ``bytes.split()`` returns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -17,31 +15,18 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, each computed once while it is kept.
-
-    ``normalise`` maps a word to what is hashed; a word that becomes empty has hash 0.
-    """
-
-    def __init__(self, normalise: Callable[[bytes], bytes] | None = None):
-        super().__init__()
-        self.normalise = normalise
+    """64-bit hashes of words, each computed once while it is kept."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= MAX_KEPT:
             self.clear()
-        plain = self.normalise(word) if self.normalise else word
-        value = self[word] = (xxhash.xxh64_intdigest(plain) | 1) if plain else 0
+        value = self[word] = xxhash.xxh64_intdigest(word)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
-def letters_and_digits(word: bytes) -> bytes:
-    """The word in lower case without punctuation."""
-    return "".join(c for c in word.decode("utf-8", "replace").lower() if c.isalnum()).encode()
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, so that any of their bits can be used alone."""
     values = (values ^ (values >> np.uint64(31))) * _MULTIPLIER
