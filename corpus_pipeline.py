@@ -16,8 +16,8 @@ from tieout.llm.storage import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity models don't reject."""
-    labelled = queries.labelled_texts(spark, folder, queries.table(spark, folder, "documents"))
-    return toxicity.toxicity(docs, labelled).where("predicted = 0").select(docs.columns)
+    corpus, labels = queries.table(spark, folder, "documents"), queries.training_labels(spark, folder)
+    return toxicity.toxicity(docs, corpus, labels).where("predicted = 0").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
