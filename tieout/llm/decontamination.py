@@ -99,7 +99,9 @@ class Items:
         for size, indexes in self.indexes.items():
             shingles = window_hashes(words, size)
             hits = np.flatnonzero(self.maybe[size][(shingles % np.uint64(_FILTER)).astype(np.int64)])
-            hits = hits[np.isin(shingles[hits], self.known[size])]
+            if len(hits):
+                places = np.searchsorted(self.known[size], shingles[hits]) % len(self.known[size])
+                hits = hits[self.known[size][places] == shingles[hits]]
             if len(hits):
                 for index in indexes:
                     self._search(index, shingles, hits, best)
