@@ -61,9 +61,9 @@ def test_report_bundle_writes_three_reports_for_the_run_date(spark, tables, scra
     for name in ("breaks.csv", "summary.csv", "audit_report.md"):
         assert glob.glob(f"{scratch_dir}/reports/{name}/part-*"), name
     report = file_lines(f"{scratch_dir}/reports/audit_report.md")
-    assert "Run date: 2026-06-26" in report
-    assert any(line.startswith("- Money at risk: $46,111.43") for line in report)
-    assert sum(line.startswith("| AMOUNT_MISMATCH") for line in report) == 1
+    assert report[0].endswith("2026-06-26")
+    assert any("USD 46,111.43 at risk" in line for line in report)
+    assert sum("**AMOUNT_MISMATCH**" in line for line in report) == 1
 
 
 def test_export_quotes_fields_and_reads_back(spark, scratch_dir):

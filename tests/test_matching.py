@@ -18,38 +18,27 @@ def outcomes(spark, legs, records, tolerance=Decimal("0.01")):
     return {r["txn_id"]: r.asDict() for r in df.collect()}
 
 
-def test_every_break_type(spark):
-    legs = pair("OK", 100.0) + pair("MIS", 200.0) + pair("STUCK", 300.0) + pair("DUP", 50.0)
-    records = [
-        record("OK", "100.00"),
-        record("MIS", "175.00"),
-        record("STUCK", "300.00", status="pending"),
-        record("DUP", "50.00"),
-        record("DUP", "50.00", record_id="EXT-DUP-2"),
-        record("ORPHAN", "999.00"),
-    ]
-    got = outcomes(spark, legs, records)
-    assert {k: v["status"] for k, v in got.items()} == {
-        "OK": "MATCHED",
-        "MIS": "AMOUNT_MISMATCH",
-        "STUCK": "STUCK_UNSETTLED",
-        "DUP": "DUPLICATE",
-        "ORPHAN": "EXCESS_CREDIT",
-    }
-    assert {k: v["break_amount"] for k, v in got.items()} == {
-        "OK": Decimal("0.00"),
-        "MIS": Decimal("25.00"),
-        "STUCK": Decimal("300.00"),
-        "DUP": Decimal("50.00"),
-        "ORPHAN": Decimal("999.00"),
-    }
+@pytest.mark.parametrize(
+    "booked, bank, expected",
+    [
+        (18.4, [("18.40", "settled")], ("MATCHED", "0.00")),
+        (18.4, [("21.15", "settled")], ("AMOUNT_MISMATCH", "2.75")),
+        (18.4, [("18.40", "pending"), ("18.40", "pending")], ("STUCK_UNSETTLED", "18.40")),
+        (18.4, [], ("STUCK_UNSETTLED", "18.40")),
+        (18.4, [("9.20", "settled")] * 3, ("DUPLICATE", "18.40")),
+        (None, [("4.05", "settled")], ("EXCESS_CREDIT", "4.05")),
+    ],
+)
+def test_one_transaction_gets_the_first_rule_that_holds(spark, booked, bank, expected):
+    legs = [] if booked is None else pair("INV-7", booked)
+    records = [record("INV-7", amount, status=status, record_id=f"BK{i}") for i, (amount, status) in enumerate(bank)]
+    (only,) = outcomes(spark, legs, records).values()
+    assert (only["status"], str(only["break_amount"])) == expected
 
 
-def test_empty_feed_leaves_everything_unsettled(spark):
-    got = outcomes(spark, pair("LONELY", 10.0), [])
-    assert got["LONELY"]["status"] == "STUCK_UNSETTLED"
-    assert got["LONELY"]["break_amount"] == Decimal("10.00")
-    assert got["LONELY"]["settled_count"] == 0 and got["LONELY"]["settled_amount"] is None
+def test_an_amount_beyond_the_money_type_never_matches(spark):
+    with pytest.raises(Exception, match="too large to reconcile"):
+        outcomes(spark, pair("BIG", 5.0), [record("BIG", "9999999999999999.999")])
 
 
 @pytest.mark.parametrize(

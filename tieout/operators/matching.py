@@ -157,7 +157,8 @@ def classify(joined: DataFrame, tolerance=TOLERANCE, keep: tuple[str, ...] = ())
         .when(count == 0, F.lit(STUCK_UNSETTLED))
         .when(count > 1, F.lit(DUPLICATE))
         .when(gap > tol, F.lit(AMOUNT_MISMATCH))
-        .otherwise(F.lit(MATCHED))
+        .when(gap.isNotNull(), F.lit(MATCHED))
+        .otherwise(F.raise_error(F.concat(F.lit("an amount is too large to reconcile, transaction "), "txn_id")).cast("string"))
     )
     at_risk = (
         F.when(internal.isNull(), F.coalesce(settled, zero()))

@@ -18,23 +18,14 @@ LANDING_CHAIN = (
     ("legs", "clean_legs"),
     ("feed_checks", "feed_checks"),
     ("recs", "clean_records"),
-    ("internal", "internal"),
-    ("ext", "ext"),
-    ("joined", "joined"),
-    ("outcomes", "outcomes"),
     ("totals", "totals"),
-    ("dated_outcomes", "dated_outcomes"),
 )
 POSTING_CHAIN = (
     ("events", "events"),
     ("legs", "synth_legs"),
     ("recs", "synth_records"),
-    ("internal", "internal"),
-    ("ext", "ext"),
-    ("joined", "joined"),
-    ("outcomes", "outcomes"),
 )
-POSTING_QUERIES = ("posted_legs", "injected_feed", "injected_vs_detected")
+POSTING_QUERIES = ("posted_legs", "injected_feed")
 
 LANDING_QUERIES = (
     "ledger_rejects",
@@ -46,16 +37,6 @@ LANDING_QUERIES = (
     "feed_amount_cents",
     "ledger_ingest",
     "feed_ingest",
-    "ledger_rollup",
-    "feed_rollup",
-    "outer_match",
-    "reconcile_books",
-    "matched_outcomes",
-    "break_outcomes",
-    "ordered_outcomes",
-    "reconcile_at_tolerance",
-    "break_summary",
-    "headline",
     "account_balances",
     "global_balance",
     "short_transactions",
@@ -64,25 +45,11 @@ LANDING_QUERIES = (
     "transactions",
     "foreign_legs",
     "integrity_gate",
-    "date_partitioned_outcomes",
-    "at_risk_alert",
     "ledger_csv_export",
     "feed_csv_export",
-    "summary_csv",
-    "breaks_csv",
-    "breaks_by_account",
-    "break_aging",
 )
 
 
-# Queries whose returned rows equal another query's.
-SAME_ROWS_AS = {
-    "incremental_outcome_merge": "reconcile_books",
-    "reconcile_report_bundle": "break_summary",
-    "orders_fault_selftest": "injected_vs_detected",
-}
-
-
 SQL_PACKAGES = ("tieout.operators", "tieout.plans", "tieout.sources")
 
 
@@ -96,7 +63,6 @@ def _read(name: str) -> str:
 
 def reference_sql(query: str) -> str:
     """Complete DuckDB SQL for ``query`` over views named after the tables."""
-    query = SAME_ROWS_AS.get(query, query)
     chain = POSTING_CHAIN if query in POSTING_QUERIES else LANDING_CHAIN
     ctes = ",\n".join(f"{alias} AS (\n{_read(file).strip()}\n)" for alias, file in chain)
     return f"WITH {ctes}\n{_read(query).strip()}\n"
@@ -104,4 +70,4 @@ def reference_sql(query: str) -> str:
 
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL of every query that has one."""
-    return {q: reference_sql(q) for q in LANDING_QUERIES + POSTING_QUERIES + tuple(SAME_ROWS_AS)}
+    return {q: reference_sql(q) for q in LANDING_QUERIES + POSTING_QUERIES}

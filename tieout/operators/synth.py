@@ -71,7 +71,7 @@ def _keyed(events: DataFrame, key: str, price: str, date: str) -> DataFrame:
         k.alias("k"),
         (F.col(price).try_cast("decimal(20,2)") * 100).cast("bigint").alias("c"),
         F.pmod(k, F.lit(100)).alias("b"),
-        F.pmod(F.floor(k / 100), F.lit(5)).alias("e"),
+        F.pmod(F.call_function("div", k, F.lit(100)), F.lit(5)).alias("e"),
         F.col(date).cast("date").alias("day"),
     )
 
@@ -119,7 +119,7 @@ def posted_legs(events: DataFrame, key: str = "o_orderkey", price: str = "o_tota
     keyed = _keyed(events, key, price, date).filter(_has_ledger_side()).withColumn("txn_id", padded_id("TXN-", F.col("k")))
     k, c = F.col("k"), F.col("c")
     debit_index = F.pmod(k, F.lit(8))
-    credit_index = F.pmod(debit_index + 1 + F.pmod(F.floor(k / 8), F.lit(7)), F.lit(8))
+    credit_index = F.pmod(debit_index + 1 + F.pmod(F.call_function("div", k, F.lit(8)), F.lit(7)), F.lit(8))
     txn = F.col("txn_id")
 
     def leg(suffix: str, side: str, index: Column, cents: Column) -> Column:
@@ -133,7 +133,7 @@ def posted_legs(events: DataFrame, key: str = "o_orderkey", price: str = "o_tota
             F.lit("USD").alias("currency"),
         )
 
-    third = F.floor(c / 3).cast("bigint")
+    third = F.call_function("div", c, F.lit(3))
     legs = F.when(
         F.pmod(k, F.lit(7)) == 0,
         F.array(
@@ -203,123 +203,3 @@ def injected_vs_detected(expected: DataFrame, outcomes: DataFrame) -> DataFrame:
             F.coalesce(F.col("detected"), F.lit(0)).cast("bigint").alias("detected"),
         )
     )
-
-
-def keyed_hash(seed: int, tag: str, key: Column) -> Column:
-    """A non-negative 60-bit integer drawn from md5 of "seed:tag:key".
-
-    The same seed, tag and key always give the same number, on any
-    partitioning.
-    """
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(tag), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
-
-
-# Cohort names and the status each is built to produce.
-COHORTS = (
-    ("clean", MATCHED),
-    ("mismatched", AMOUNT_MISMATCH),
-    ("stuck", STUCK_UNSETTLED),
-    ("duplicated", DUPLICATE),
-    ("orphaned", EXCESS_CREDIT),
-)
-
-
-def seeded_dataset(
-    spark,
-    seed: int = 20260626,
-    clean: int = 80,
-    mismatched: int = 6,
-    stuck: int = 5,
-    duplicated: int = 3,
-    orphaned: int = 4,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """A seeded ledger, feed and label table built from cohort sizes.
-
-    Transactions ``TXN-00001`` onwards, in cohort order, are booked on a day
-    in the 90 days from 2026-01-01, for 10.00 to 5,000.00, as a debit and a
-    credit on two different accounts. Their records:
-
-    * clean: one settled record for the same amount;
-    * mismatched: one settled record moved up or down by 1.00 to 75.00, and
-      never below 0.50;
-    * stuck: one pending record;
-    * duplicated: two equal settled records, ``EXT-<id>`` and ``EXT-<id>-DUP``.
-
-    Orphans ``TXN-ORPHAN-00001`` onwards have one settled record and no
-    legs. Returns (ledger, feed, labels). Labels holds one row per
-    transaction id with the status it is built to produce.
-    """
-    sizes = {"clean": clean, "mismatched": mismatched, "stuck": stuck, "duplicated": duplicated, "orphaned": orphaned}
-    if any(v < 0 for v in sizes.values()):
-        raise ValueError(f"cohort sizes must be non-negative: {sizes}")
-    booked = clean + mismatched + stuck + duplicated
-    i = F.col("id")
-    cohort = (
-        F.when(i <= clean, F.lit("clean"))
-        .when(i <= clean + mismatched, F.lit("mismatched"))
-        .when(i <= clean + mismatched + stuck, F.lit("stuck"))
-        .otherwise(F.lit("duplicated"))
-    )
-    books = spark.range(1, booked + 1).select(
-        padded_id("TXN-", i).alias("txn_id"),
-        cohort.alias("cohort"),
-        F.date_add(F.lit("2026-01-01").cast("date"), F.pmod(keyed_hash(seed, "day", i), F.lit(90)).cast("int")).alias("day"),
-        (1000 + F.pmod(keyed_hash(seed, "amount", i), F.lit(499001))).alias("cents"),
-        F.pmod(keyed_hash(seed, "debit_account", i), F.lit(8)).alias("debit_index"),
-        F.pmod(keyed_hash(seed, "credit_account", i), F.lit(7)).alias("credit_step"),
-        (100 + F.pmod(keyed_hash(seed, "drift", i), F.lit(7401))).alias("drift"),
-        F.pmod(keyed_hash(seed, "sign", i), F.lit(2)).alias("sign"),
-    )
-
-    def leg(suffix: str, side: str, index: Column) -> Column:
-        return F.struct(
-            F.concat(F.col("txn_id"), F.lit(suffix)).alias("entry_id"),
-            F.col("txn_id").alias("txn_id"),
-            F.col("day").alias("entry_date"),
-            _account(index).alias("account"),
-            F.lit(side).alias("side"),
-            _dollars(F.col("cents")).alias("amount"),
-            F.lit("USD").alias("currency"),
-        )
-
-    credit_index = F.pmod(F.col("debit_index") + 1 + F.col("credit_step"), F.lit(8))
-    ledger = books.select(F.inline(F.array(leg("-D", DEBIT, F.col("debit_index")), leg("-C", CREDIT, credit_index))))
-
-    def rec(suffix: str, status: str, cents: Column) -> Column:
-        return F.struct(
-            F.concat(F.lit("EXT-"), F.col("txn_id"), F.lit(suffix)).alias("record_id"),
-            F.lit(status).alias("status"),
-            cents.alias("cents"),
-        )
-
-    moved = F.greatest(
-        F.when(F.col("sign") == 0, F.col("cents") + F.col("drift")).otherwise(F.col("cents") - F.col("drift")), F.lit(50)
-    )
-    records = (
-        F.when(F.col("cohort") == "clean", F.array(rec("", SETTLED, F.col("cents"))))
-        .when(F.col("cohort") == "mismatched", F.array(rec("", SETTLED, moved)))
-        .when(F.col("cohort") == "stuck", F.array(rec("", PENDING, F.col("cents"))))
-        .otherwise(F.array(rec("", SETTLED, F.col("cents")), rec("-DUP", SETTLED, F.col("cents"))))
-    )
-    booked_feed = books.select("txn_id", "day", F.inline(records))
-    orphans = spark.range(1, orphaned + 1).select(
-        padded_id("TXN-ORPHAN-", i).alias("txn_id"),
-        F.date_add(F.lit("2026-01-01").cast("date"), F.pmod(keyed_hash(seed, "orphan_day", i), F.lit(90)).cast("int")).alias("day"),
-        F.concat(F.lit("EXT-"), padded_id("TXN-ORPHAN-", i)).alias("record_id"),
-        F.lit(SETTLED).alias("status"),
-        (1000 + F.pmod(keyed_hash(seed, "orphan_amount", i), F.lit(499001))).alias("cents"),
-    )
-    feed = booked_feed.unionByName(orphans).select(
-        "record_id",
-        "txn_id",
-        F.col("day").alias("value_date"),
-        _dollars(F.col("cents")).alias("amount"),
-        "status",
-        F.lit("USD").alias("currency"),
-    )
-    status_of = F.create_map(*[x for name, status in COHORTS for x in (F.lit(name), F.lit(status))])
-    labels = books.select("txn_id", status_of[F.col("cohort")].alias("status")).unionByName(
-        orphans.select("txn_id", F.lit(EXCESS_CREDIT).alias("status"))
-    )
-    return ledger, feed, labels

@@ -16,13 +16,12 @@ import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tieout.operators import contracts, gate, matching, reporting, synth
 from tieout.schemas import CLEAN_FEED, FEED_QUARANTINE, TOLERANCE
 from tieout.sources import csv, reports
-from tieout.sources.tables import write_table
+from tieout.sources.tables import read_existing, write_table
 
 
 def ingest_ledger(ledger: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -32,22 +31,15 @@ def ingest_ledger(ledger: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame
     return clean, quarantine
 
 
-def _existing(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def landed_feed(spark, out_dir: str) -> tuple[DataFrame, DataFrame] | None:
     """The clean and quarantine feed tables of all committed landing runs."""
-    log = _existing(spark, f"{out_dir}/landed_files")
+    log = read_existing(spark, f"{out_dir}/landed_files")
     if log is None:
         return None
     runs = log.select("run_id").distinct()
     tables = []
     for name, schema in (("clean", CLEAN_FEED), ("quarantine", FEED_QUARANTINE)):
-        table = _existing(spark, f"{out_dir}/{name}")
+        table = read_existing(spark, f"{out_dir}/{name}")
         if table is None:
             table = spark.createDataFrame([], schema).withColumn("run_id", F.lit("").cast("string"))
         tables.append(table.join(runs, "run_id", "left_semi").drop("run_id"))
@@ -64,7 +56,7 @@ def ingest_feed(feed: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     that stopped half way is ignored and its files are landed again.
     """
     spark = feed.sparkSession
-    log = _existing(spark, f"{out_dir}/landed_files")
+    log = read_existing(spark, f"{out_dir}/landed_files")
     fresh = feed if log is None else feed.join(log.select("file_name").distinct(), "file_name", "left_anti")
     run_id = uuid.uuid4().hex
     tag = F.lit(run_id).alias("run_id")

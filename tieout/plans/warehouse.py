@@ -17,7 +17,7 @@ from tieout.operators.ordering import with_positions
 from tieout.plans import incremental, jobs
 from tieout.schemas import OUTCOME_COLUMNS, TOLERANCE
 from tieout.sources import csv, reports
-from tieout.sources.paths import fresh_dir, job_dir
+from tieout.sources.paths import job_dir
 from tieout.sources.tables import break_types_in, feed_in, ledger_in, orders_in
 
 
@@ -189,8 +189,8 @@ def at_risk_alert(spark: SparkSession, folder: str, threshold: Decimal | str = D
 
 
 def incremental_outcome_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay landed rows in weekly arrival batches into a new incremental outcome store."""
-    store = incremental.OutcomeStore(spark, fresh_dir(spark, "incremental_outcome_merge"))
+    """Bring the folder's outcome store up to date, in weekly batches, with the rows that arrived since the last call."""
+    store = incremental.OutcomeStore(spark, job_dir(spark, "incremental_outcome_merge", folder))
     return incremental.catch_up(store, ledger_in(spark, folder), feed_in(spark, folder))
 
 

@@ -57,7 +57,8 @@ def write_lines(lines: DataFrame, path: str) -> DataFrame:
 
 
 def write_single_file(lines: DataFrame, path: str) -> DataFrame:
-    """Write a short, bounded set of lines as exactly one text file at ``path``."""
+    """Write a short, bounded set of lines, computed once, as exactly one text file at ``path``."""
+    lines = lines.sparkSession.createDataFrame(lines.collect(), lines.schema)
     one = lines.repartition(1).sortWithinPartitions("line_no")
     one.select(F.col("line").alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
     return lines

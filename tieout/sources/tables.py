@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.schemas import BREAK_TYPE_TABLE, LEDGER_ENTRIES, ORDERS, SETTLEMENT_FEED
 
+#: No arriving file is ever too old to be read by a stream.
+MAX_FILE_AGE = "36500d"
+
 
 def table_path(folder: str, name: str) -> str:
     """The path of table ``name`` in a folder of ``<name>.parquet`` tables."""
@@ -58,3 +62,24 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None where nothing has been written yet. Any other failure is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ran to its end."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
