@@ -40,6 +40,12 @@ def _phrases(words: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
+def _different(values: np.ndarray) -> np.ndarray:
+    """The different values, in order. Neighbouring windows mostly share their phrase, so runs go first."""
+    values = np.sort(values[np.diff(values, prepend=~values[:1]) != 0])
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
 def _cells(phrases: np.ndarray, cells: int) -> list[np.ndarray]:
     """The cell of each phrase in each row of the sketch; ``cells`` is a power of two."""
     return [
@@ -53,7 +59,7 @@ def _sketch(docs: DataFrame, size: int, cells: int) -> dict[int, bytes]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [np.unique(_phrases(hashes.of((t or b"").split()), size)) for t in byte_texts(batch)]
+            found = [_different(_phrases(hashes.of((t or b"").split()), size)) for t in byte_texts(batch)]
             phrases = np.concatenate([*found, np.empty(0, np.uint64)])
             values, counts = np.unique(np.concatenate(_cells(phrases, cells)), return_counts=True)
             values = np.repeat(values, np.minimum(counts, 2))
@@ -78,7 +84,7 @@ def _sketch(docs: DataFrame, size: int, cells: int) -> dict[int, bytes]:
 
     partial = docs.select("text").mapInArrow(count, "block bigint, cells binary")
     merged = partial.groupBy("block").applyInArrow(merge, "block bigint, bits binary")
-    return {row["block"]: bytes(row["bits"]) for row in merged.toLocalIterator()}
+    return {row["block"]: bytes(row["bits"]) for row in merged.toLocalIterator(prefetchPartitions=True)}
 
 
 def remove_repeats(docs: DataFrame, size: int = 20, sketch_cells: int | None = None) -> DataFrame:
@@ -132,8 +138,10 @@ def remove_repeats(docs: DataFrame, size: int = 20, sketch_cells: int | None = N
                 split = (text or b"").split()
                 words = hashes.of(split)
                 keys = window_hashes(words, size)
-                repeated = np.ones(len(keys), dtype=bool)
-                repeated[np.unique(keys, return_index=True)[1]] = False
+                repeated = np.zeros(len(keys), dtype=bool)
+                if len(_different(keys)) < len(keys):
+                    repeated[:] = True
+                    repeated[np.unique(keys, return_index=True)[1]] = False
                 chosen = estimated_repeated(words, seen)
                 if chosen.any():
                     own = firsts[at].values
