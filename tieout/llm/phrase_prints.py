@@ -105,7 +105,10 @@ def _compared(ids: list[int | None], texts: list[str], nexts: list[str]) -> list
     for text, other in zip(texts, nexts, strict=True):
         cut = len(text) // 3
         edited.append(text[: len(text) - cut] + other[:cut])
-    own, changed, following = fingerprints(texts), fingerprints(edited), fingerprints(nexts)
+    different = list(dict.fromkeys([*texts, *nexts]))
+    places, prints = dict(zip(different, range(len(different)), strict=True)), fingerprints(different)
+    own, following = (prints[[places[t] for t in some]] for some in (texts, nexts))
+    changed = fingerprints(edited)
     columns = (
         ids,
         [len(t) for t in texts],
