@@ -22,9 +22,9 @@ from tieout.llm.storage import stored
 from tieout.llm.words import mixed
 
 SLOTS = 64
-TOSSES = 3
+TOSSES = 2
 FIRST_LEVEL = 2
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 100_000
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
