@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.money import money
@@ -134,3 +134,34 @@ def foreign_legs(legs: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list("txn_id")).alias("foreign_ids"))
         .withColumnRenamed("parent", "txn_id")
     )
+
+
+def trial_balance(legs: DataFrame) -> DataFrame:
+    """Opening balance, debits, credits and closing balance per account and calendar month.
+
+    An account has a row for every month from its first on in which any account has a leg. Legs are
+    summed per account and month first, so the running balance and the months in between work on at
+    most one row per account and month, however busy the account is.
+    """
+    dated = legs.withColumn("month", F.trunc("entry_date", "month"))
+    months = dated.select("month").distinct().agg(F.collect_list("month")).scalar()
+    by_month = Window.partitionBy("account").orderBy("month")
+    active = (
+        dated.groupBy("account", "month")
+        .agg(F.sum(debit_amount()).cast(MONEY_SUM).alias("debits"), F.sum(credit_amount()).cast(MONEY_SUM).alias("credits"))
+        .withColumn("balance", F.sum(F.col("debits") - F.col("credits")).over(by_month).cast(MONEY_SUM))
+        .withColumn("next_month", F.lead("month").over(by_month))
+        .withColumn("months", months)
+    )
+    until_next = F.filter("months", lambda m: (m >= F.col("month")) & (F.col("next_month").isNull() | (m < F.col("next_month"))))
+    every = active.withColumn("shown", F.explode(until_next)).withColumn("is_active", F.col("shown") == F.col("month"))
+    debits = F.when(F.col("is_active"), F.col("debits")).otherwise(zero()).cast(MONEY_SUM)
+    credits = F.when(F.col("is_active"), F.col("credits")).otherwise(zero()).cast(MONEY_SUM)
+    return every.select(
+        "account",
+        F.col("shown").alias("month"),
+        (F.col("balance") - debits + credits).cast(MONEY_SUM).alias("opening"),
+        debits.alias("debits"),
+        credits.alias("credits"),
+        F.col("balance").alias("closing"),
+    )

@@ -22,6 +22,7 @@ from tieout.functions.money import money
 from tieout.operators.ledger import credit_amount, debit_amount, zero
 from tieout.schemas import (
     AMOUNT_MISMATCH,
+    DEBIT,
     DUPLICATE,
     EXCESS_CREDIT,
     MATCHED,
@@ -55,7 +56,7 @@ def feed_rollup(records: DataFrame) -> DataFrame:
     )
 
 
-def _leg_facts(legs: DataFrame) -> DataFrame:
+def _leg_facts(legs: DataFrame, *more: Column) -> DataFrame:
     return legs.select(
         "txn_id",
         F.lit(1).alias("leg"),
@@ -66,10 +67,11 @@ def _leg_facts(legs: DataFrame) -> DataFrame:
         F.lit(None).cast(MONEY).alias("settled_value"),
         F.col("entry_date").alias("entry_date"),
         F.lit(None).cast("date").alias("value_date"),
+        *more,
     )
 
 
-def _record_facts(records: DataFrame) -> DataFrame:
+def _record_facts(records: DataFrame, *more: Column) -> DataFrame:
     is_settled = F.col("status") == SETTLED
     return records.select(
         "txn_id",
@@ -81,6 +83,7 @@ def _record_facts(records: DataFrame) -> DataFrame:
         F.when(is_settled, F.col("amount")).alias("settled_value"),
         F.lit(None).cast("date").alias("entry_date"),
         F.col("value_date").alias("value_date"),
+        *more,
     )
 
 
@@ -198,6 +201,23 @@ def dated_outcomes(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE) ->
     return outcomes_from_state(dated, tolerance, keep=("outcome_date",))
 
 
+def booked_and_settled(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE) -> DataFrame:
+    """Outcomes led by ``booked_on`` and ``settled_on``.
+
+    An id is booked on the earliest date of its debit legs, or of all its legs if none is a debit, and
+    settled on the earliest date of its settled records. Pending records have no say.
+    """
+    debit_date = F.when(F.col("side") == DEBIT, F.col("entry_date")).alias("debit_date")
+    settled_date = F.when(F.col("status") == SETTLED, F.col("value_date")).alias("settled_date")
+    facts = _leg_facts(legs, debit_date).unionByName(_record_facts(records, settled_date), allowMissingColumns=True)
+    state = facts.groupBy("txn_id").agg(
+        *_state_aggregates(),
+        F.coalesce(F.min("debit_date"), F.min("entry_date")).alias("booked_on"),
+        F.min("settled_date").alias("settled_on"),
+    )
+    return outcomes_from_state(state, tolerance, keep=("booked_on", "settled_on"))
+
+
 def reconcile_at_tolerance(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE) -> DataFrame:
     """Outcomes under a chosen tolerance, which is repeated on every row."""
     tol = check_tolerance(tolerance)

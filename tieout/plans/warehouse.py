@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import contracts, gate, ledger, matching, reporting, synth
+from tieout.operators import contracts, followup, gate, ledger, matching, reporting, synth
 from tieout.operators.ordering import with_positions
 from tieout.plans import incremental, jobs
 from tieout.schemas import OUTCOME_COLUMNS, TOLERANCE
@@ -217,6 +217,33 @@ def break_aging(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return reporting.break_aging(matching.dated_outcomes(_legs(spark, folder), _records(spark, folder)), as_of)
 
 
+def settlement_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched transactions per number of days from booking to settlement, to spot slow settlement."""
+    return followup.settlement_lag(matching.booked_and_settled(_legs(spark, folder), _records(spark, folder)))
+
+
+def duplicate_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each transaction was settled more than once, so that only money really overpaid is reclaimed."""
+    return followup.duplicate_causes(_outcomes(spark, folder), _records(spark, folder))
+
+
+def suggested_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The booked, unsettled transaction that money settled under an unknown id most likely belongs to."""
+    return followup.suggested_matches(matching.booked_and_settled(_legs(spark, folder), _records(spark, folder)))
+
+
+def breaks_from_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Breaks whose id also stands on rejected rows, so that bad data is mended before the bank is chased."""
+    return followup.breaks_from_rejects(
+        _outcomes(spark, folder), ledger_rejects(spark, folder), feed_rejects(spark, folder)
+    )
+
+
+def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's opening balance, debits, credits and closing balance per month, for closing the books."""
+    return ledger.trial_balance(_legs(spark, folder))
+
+
 def breaks_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the break detail file in reporting order and return its lines."""
     path = f"{job_dir(spark, 'breaks_csv', folder)}/breaks.csv"
