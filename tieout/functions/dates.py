@@ -1,4 +1,4 @@
-"""Strict date parsing for delivered text."""
+"""Strict date parsing for delivered text, and days in UTC."""
 
 from __future__ import annotations
 
@@ -16,3 +16,8 @@ def iso_date(text: Column) -> Column:
     not exist, such as 2026-02-30.
     """
     return F.when(F.regexp(text, F.lit(ISO_DATE_TEXT)), text.try_cast("date"))
+
+
+def utc_day(moment: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))

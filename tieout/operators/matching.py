@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.functions.dates import utc_day
 from tieout.functions.money import money
 from tieout.operators.ledger import credit_amount, debit_amount, zero
 from tieout.schemas import (
@@ -218,6 +219,24 @@ def booked_and_settled(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE)
     return outcomes_from_state(state, tolerance, keep=("booked_on", "settled_on"))
 
 
+def daily_outcomes(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE) -> DataFrame:
+    """Each id's outcome at the end of every UTC ``day`` on which a leg or record arrived for it.
+
+    Arrivals are summed per id and day first; running totals over an id's days then give its state.
+    """
+    facts = _leg_facts(legs, utc_day(F.col("posted_at")).alias("day")).unionByName(
+        _record_facts(records, utc_day(F.col("received_at")).alias("day"))
+    )
+    so_far = Window.partitionBy("txn_id").orderBy("day")
+    state = facts.groupBy("txn_id", "day").agg(*_state_aggregates()).select(
+        "txn_id",
+        "day",
+        *[F.sum(name).over(so_far).alias(name) for name in ("leg_count", "debits", "credits", "settled_count")],
+        F.max("settled_amount").over(so_far).alias("settled_amount"),
+    )
+    return outcomes_from_state(state, tolerance, keep=("day",))
+
+
 def reconcile_at_tolerance(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE) -> DataFrame:
     """Outcomes under a chosen tolerance, which is repeated on every row."""
     tol = check_tolerance(tolerance)

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import contracts, followup, gate, ledger, matching, reporting, synth
+from tieout.operators import contracts, followup, gate, history, ledger, matching, reporting, synth
 from tieout.operators.ordering import with_positions
 from tieout.plans import incremental, jobs
 from tieout.schemas import OUTCOME_COLUMNS, TOLERANCE
@@ -244,6 +244,16 @@ def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.trial_balance(_legs(spark, folder))
 
 
+def outcome_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction's outcomes with the days on which they stood, so that any past report can be explained."""
+    return history.outcome_history(matching.daily_outcomes(_legs(spark, folder), _records(spark, folder)))
+
+
+def break_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's change in money at risk: breaks open before, new, cleared, remeasured and open at the end."""
+    return history.break_rollforward(matching.daily_outcomes(_legs(spark, folder), _records(spark, folder)))
+
+
 def breaks_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the break detail file in reporting order and return its lines."""
     path = f"{job_dir(spark, 'breaks_csv', folder)}/breaks.csv"
