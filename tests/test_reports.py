@@ -9,7 +9,9 @@ import pytest
 
 from tests.rows import feed, leg, ledger, pair, record
 from tieout.operators import contracts, matching, reporting
+from tieout.plans import warehouse
 from tieout.schemas import AGING_BUCKETS, AHEAD_OF_AS_OF
+from tieout.sources import tables as tables_in
 
 
 def _inputs(spark, legs, records):
@@ -138,3 +140,8 @@ def test_break_aging_rejects_a_bad_date(spark):
     with pytest.raises(ValueError):
         reporting.break_aging(dated, "2026-13-01")
 
+
+def test_break_aging_job_counts_to_the_last_arrival(spark, tables):
+    legs, records = tables_in.ledger_in(spark, tables("odd")), tables_in.feed_in(spark, tables("odd"))
+    last = max(legs.agg({"posted_at": "max"}).first()[0], records.agg({"received_at": "max"}).first()[0]).date()
+    assert {row["as_of_date"] for row in warehouse.break_aging(spark, tables("odd")).collect()} == {last}

@@ -11,7 +11,9 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tieout.functions.dates import utc_day
 from tieout.operators import contracts, followup, gate, history, ledger, matching, reporting, synth
 from tieout.operators.ordering import with_positions
 from tieout.plans import incremental, jobs
@@ -213,7 +215,15 @@ def breaks_by_account(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def break_aging(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Open breaks per age bucket and break type, so the oldest unsettled items are chased first."""
+    """Open breaks per age bucket and break type, so the oldest unsettled items are chased first.
+
+    Ages run to ``as_of``, by default the last UTC day on which a leg or record arrived: a single
+    mistyped booking date can't make every break look old.
+    """
+    if as_of is None:
+        posted = ledger_in(spark, folder).select(utc_day(F.col("posted_at")).alias("day"))
+        received = feed_in(spark, folder).select(utc_day(F.col("received_at")).alias("day"))
+        as_of = posted.unionByName(received).agg(F.max("day")).scalar()
     return reporting.break_aging(matching.dated_outcomes(_legs(spark, folder), _records(spark, folder)), as_of)
 
 
