@@ -112,6 +112,50 @@ def test_scan_binds_by_header_name_and_quarantines_ragged_lines(spark, scratch_d
     assert scan.quarantine.count() == 2
 
 
+def test_files_of_one_delivery_bind_by_their_own_headers_and_count_malformed_lines(spark, scratch_dir):
+    # Made-up deliveries: two column orders, a quoted line break, ragged lines and a line of spaces.
+    folder = f"{scratch_dir}/feed"
+    write_text(
+        f"{folder}/monday [1].csv",
+        "record_id,txn_id,value_date,amount,status,received_at,file_name\n"
+        "R1,T1,2026-01-01,1.00,settled,2026-01-01T00:00:00Z,f1\n"
+        "R2,T2\n",
+    )
+    write_text(
+        f"{folder}/tuesday.csv",
+        "amount,currency,txn_id,record_id,value_date,status,received_at,file_name,note\n"
+        '2.00,EUR,T3,R3,2026-01-02,settled,2026-01-02T00:00:00Z,f2,"two\nlines"\n'
+        "   \n"
+        "3.00,EUR,T4,R4,2026-01-02,pending,2026-01-02T00:00:00Z,f2,x,surplus\n"
+        "4.00,,T5,R5,2026-01-02,settled,2026-01-02T00:00:00Z,f2,\n",
+    )
+    write_text(f"{folder}/empty.csv", "")
+    scan = csv.scan_csv(spark, folder, csv.FEED_LANDING, f"{scratch_dir}/staging")
+    assert sorted((r["record_id"], r["txn_id"], r["amount"], r["currency"]) for r in scan.rows.collect()) == [
+        ("R1", "T1", "1.00", "USD"),
+        ("R3", "T3", "2.00", "EUR"),
+        ("R5", "T5", "4.00", None),
+    ]
+    counts = {r["source_file"].rsplit("/", 1)[1]: (r["lines"], r["malformed_lines"]) for r in scan.line_counts.collect()}
+    assert sorted(counts.values()) == [(2, 1), (4, 2)]
+    assert counts["tuesday.csv"] == (4, 2)
+    assert spark.read.parquet(f"{scratch_dir}/staging/line_counts").count() == 2
+
+
+def test_large_files_without_quoted_breaks_are_split(spark, scratch_dir):
+    line = "R1,T1,2026-01-01,1.00,settled,2026-01-01T00:00:00Z,f1\n"
+    text = "record_id,txn_id,value_date,amount,status,received_at,file_name\n" + line * 2000
+    write_text(f"{scratch_dir}/feed/part-1.csv", text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        scan = csv.scan_csv(spark, f"{scratch_dir}/feed", csv.FEED_LANDING, f"{scratch_dir}/staging")
+        assert scan.rows.count() == 2000
+        assert len(glob.glob(f"{scratch_dir}/staging/lines/part-*")) > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_scan_fails_on_a_missing_required_column(spark, scratch_dir):
     path = write_text(f"{scratch_dir}/feed/part-1.csv", "record_id,txn_id,amount\nR1,T1,1.00\n")
     with pytest.raises(csv.CsvLayoutError):
