@@ -20,6 +20,18 @@ def test_article_without_everything_around_it(spark):
     assert texts == [(1, f"{begin} Second"), (2, f"{begin} A B 1 < 2"), (3, begin), (4, ""), (5, ""), (6, ""), (6, "plain text"), (7, "kept too")]
 
 
+def test_templates_mixed_on_one_host(spark):
+    pages = [
+        "<article><p>x</article>",
+        "<div><p>Hi</div>",
+        "<nav><div>Menu</div></nav><div>Long</div>",
+        "<div class=content><div class=content>in</div>out</div><div>no</div>",
+    ]
+    rows = [(i, "http://mixed.example/", page) for i, page in enumerate(pages)]
+    found = extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {0: "x", 1: "Hi", 2: "Long", 3: "in out"}
+
+
 def test_repeated_groups_fold():
     tokens = list("abcbcbcd")
     folded, places = fold(tokens)

@@ -4,7 +4,7 @@ A page is read as a stream of container tags and text slots, where runs that rep
 repeated groups. Streams of one host are aligned one after another: what doesn't match
 becomes optional, and the result is a regular expression without alternatives that fits all of
 the host's pages. Its text slots are judged once per host, by their containers, and every page is then
-read through its host's wrapper.
+read through its host's wrapper. Whether only text in article containers counts is up to each page, since a host can mix templates.
 
 Only differing streams are gathered, with their page counts, so a host with a third of all pages costs
 no more than a small one.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.storage import stored
 
-#: A text slot; its token also names the container that it lies in.
+#: A text slot; its token also names the marked containers around it, so only slots with the same part in a page are aligned.
 TEXT = "#"
 MAX_UNIT = 6
 MAX_WRAPPER = 400
@@ -66,7 +66,7 @@ def read_page(page: str | None) -> tuple[list[str], list[str]]:
         text = " ".join(html.unescape("".join(block)).split())
         block.clear()
         if text:
-            tokens.append(TEXT + (inside[-1] if inside else ""))
+            tokens.append(TEXT + "/".join(x for x in inside if x[-1] in "+-"))
             texts.append(text)
 
     for match in TOKEN.finditer(page or ""):
@@ -124,41 +124,33 @@ def align(wrapper: list[list], tokens: list[str]) -> list[list]:
     return merged
 
 
-def judged(wrapper: list[list]) -> list[list]:
-    """Each token of a wrapper with whether text there belongs to the article.
+def judged(token: str) -> int:
+    """What a token's text is: 2 in a container that holds articles, 1 in a plain one, 0 beside the article or no text."""
+    if not token.startswith(TEXT):
+        return 0
+    inside = token[len(TEXT) :].split("/")
+    within = max((i for i, x in enumerate(inside) if x in ("article+", "main+")), default=-1)
+    if any(x.endswith("-") and not (x == "header-" and i > within >= 0) for i, x in enumerate(inside)):
+        return 0
+    return 2 if any(x.endswith("+") for x in inside) else 1
 
-    Where some text lies in a container that holds articles, only such text does.
+
+def main_text(page: str | None, wrapper: list[list], known: dict[str, list[int]]) -> str:
+    """The article's text, read through ``wrapper``; ``known`` holds the slots of streams seen before.
+
+    Where some of the page's text lies in a container that holds articles, only such text counts.
     """
-    inside, kinds = [], []
-    for token, _ in wrapper:
-        if token.startswith(TEXT):
-            within = max((i for i, x in enumerate(inside) if x[0] in ("article+", "main+")), default=-1)
-            beside = [x for i, (x,) in enumerate(inside) if x.endswith("-") and not (x == "header-" and i > within >= 0)]
-            kinds.append(0 if beside else 2 if any(x.endswith("+") for (x,) in inside) else 1)
-        else:
-            kinds.append(0)
-            name = token.strip("</>")
-            if token[1] != "/":
-                inside.append((name,))
-            elif (name,) in inside:
-                while inside.pop() != (name,):
-                    pass
-    most = max(kinds, default=0)
-    return [[token, kind == most > 0] for (token, _), kind in zip(wrapper, kinds, strict=True)]
-
-
-def main_text(page: str | None, wrapper: list[list], known: dict[str, list[bool]]) -> str:
-    """The text in the slots that ``wrapper`` keeps; ``known`` holds the slots of streams seen before."""
     tokens, texts = read_page(page)
     folded, places = fold(tokens)
     key = " ".join(folded)
     if key not in known:
-        keep = [own for _, own in judged([[t, False] for t in folded])]
+        kinds = [judged(t) for t in folded]
         for a, b, size in SequenceMatcher(None, [t for t, _ in wrapper], folded, autojunk=False).get_matching_blocks():
-            keep[b : b + size] = [own for _, own in wrapper[a : a + size]]
-        known[key] = keep
+            kinds[b : b + size] = [kind for _, kind in wrapper[a : a + size]]
+        known[key] = kinds
     slots = [known[key][place] for token, place in zip(tokens, places, strict=True) if token.startswith(TEXT)]
-    return " ".join(text for text, keep in zip(texts, slots, strict=True) if keep)
+    most = max(slots, default=0)
+    return " ".join(text for text, kind in zip(texts, slots, strict=True) if kind == most > 0)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -189,7 +181,7 @@ def extract(pages: DataFrame) -> DataFrame:
                     wrapper = [[t, False] for t in tokens]
                 elif len(wrapper) <= MAX_WRAPPER:
                     wrapper = align(wrapper, tokens)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([json.dumps(judged(wrapper))])], names=["host", "wrapper"])
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([json.dumps([[t, judged(t)] for t, _ in wrapper])])], names=["host", "wrapper"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[list[list], dict]] = {}
