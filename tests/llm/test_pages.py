@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tieout.llm.pages import extract, fold
+from tieout.llm.pages import extract, fold, read_page
 
 SHOP = """<!DOCTYPE html><html><head><title>no</title><style>p{}</style></head><body>
 <header><a href="/">Home</a></header><nav><ul><li>One</li><li>Two</li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -32,6 +32,11 @@ def test_templates_mixed_on_one_host(spark):
     assert {r["page_id"]: r["text"] for r in found} == {0: "x", 1: "Hi", 2: "Long", 3: "in out"}
 
 
+def test_head_without_end_tag():
+    page = "<html><head><meta charset=utf-8><title>no</title><style>p{}</style><script>1</script><body><p>Text</p></html>"
+    assert read_page(page)[1] == read_page(page.replace("<body>", "</head><body>"))[1] == ["Text"]
+
+
 def test_repeated_groups_fold():
     tokens = list("abcbcbcd")
     folded, places = fold(tokens)

@@ -30,7 +30,7 @@ TEXT = "#"
 MAX_UNIT = 6
 MAX_WRAPPER = 400
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title|head(?=[\s>]))\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
     r"""|<[a-z/!?](?:[^>"']|"[^"]*"|'[^']*')*+>|<[a-z/!?][^>]*+(?:>|\Z)|[^<]+|<""",
     re.S | re.I,
 )
