@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from tieout.llm.pages import extract, fold, read_page
+import random
+from functools import reduce
+
+from tieout.llm.pages import align, embedded, extract, fold, read_page
 
 SHOP = """<!DOCTYPE html><html><head><title>no</title><style>p{}</style></head><body>
 <header><a href="/">Home</a></header><nav><ul><li>One</li><li>Two</li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -37,6 +40,17 @@ def test_head_without_end_tag():
     assert read_page(page)[1] == read_page(page.replace("<body>", "</head><body>"))[1] == ["Text"]
 
 
+def test_wrapper_fits_long_and_varied_pages():
+    rng = random.Random(1)
+    streams = [rng.choices("abcdefgh", k=size) for size in (500, 20, 450, 30, 3)]
+    parts = [reduce(align, ([[t, False] for t in s] for s in own)) for own in (streams[:2], streams[2:])]
+    wrapper = align(*parts)
+    assert all(embedded([t for t, _ in wrapper], s) is not None for s in streams)
+    for stream in streams:
+        left = iter(stream)
+        assert all(token in left for token, optional in wrapper if not optional)
+
+
 def test_repeated_groups_fold():
     tokens = list("abcbcbcd")
     folded, places = fold(tokens)

@@ -6,8 +6,9 @@ becomes optional, and the result is a regular expression without alternatives th
 the host's pages. Its text slots are judged once per host, by their containers, and every page is then
 read through its host's wrapper. Whether only text in article containers counts is up to each page, since a host can mix templates.
 
-Only differing streams are gathered, with their page counts, so a host with a third of all pages costs
-no more than a small one.
+Only differing streams are aligned, so a host with a third of all pages costs no more than a small one. They are
+spread by their hash: each partition makes a partial wrapper of its share of a host, in sorted order, and the
+partial wrappers are then aligned with each other.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +31,6 @@ from tieout.llm.storage import stored
 #: A text slot; its token also names the marked containers around it, so only slots with the same part in a page are aligned.
 TEXT = "#"
 MAX_UNIT = 6
-MAX_WRAPPER = 400
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
     r"""|<[a-z/!?](?:[^>"']|"[^"]*"|'[^']*')*+>|<[a-z/!?][^>]*+(?:>|\Z)|[^<]+|<""",
@@ -112,15 +114,31 @@ def fold(tokens: list[str]) -> tuple[list[str], list[int]]:
     return folded, places
 
 
-def align(wrapper: list[list], tokens: list[str]) -> list[list]:
-    """A wrapper ``[token, optional]...`` that fits what ``wrapper`` fits and ``tokens`` too."""
+def embedded(wrapper: list[str], tokens: list[str]) -> list[int] | None:
+    """The first places in ``wrapper`` that hold ``tokens`` in order; None if it doesn't fit them."""
+    places, at = [], -1
+    try:
+        for token in tokens:
+            at = wrapper.index(token, at + 1)
+            places.append(at)
+    except ValueError:
+        return None
+    return places
+
+
+def align(wrapper: list[list], other: list[list]) -> list[list]:
+    """A wrapper ``[token, optional]...`` that fits all that either of two wrappers fits."""
+    own, tokens = [t for t, _ in wrapper], [t for t, _ in other]
+    places = embedded(own, tokens)
+    if places is not None:
+        needed = {place for place, (_, optional) in zip(places, other, strict=True) if not optional}
+        return [[t, optional or at not in needed] for at, (t, optional) in enumerate(wrapper)]
     merged = []
-    matcher = SequenceMatcher(None, [t for t, _ in wrapper], tokens, autojunk=False)
-    for kind, a, b, c, d in matcher.get_opcodes():
+    for kind, a, b, c, d in SequenceMatcher(None, own, tokens, autojunk=False).get_opcodes():
         if kind == "equal":
-            merged += wrapper[a:b]
+            merged += [[t, x or y] for (t, x), (_, y) in zip(wrapper[a:b], other[c:d], strict=True)]
         else:
-            merged += [[t, True] for t, _ in wrapper[a:b]] + [[t, True] for t in tokens[c:d]]
+            merged += [[t, True] for t, _ in wrapper[a:b] + other[c:d]]
     return merged
 
 
@@ -144,10 +162,7 @@ def main_text(page: str | None, wrapper: list[list], known: dict[str, list[int]]
     folded, places = fold(tokens)
     key = " ".join(folded)
     if key not in known:
-        kinds = [judged(t) for t in folded]
-        for a, b, size in SequenceMatcher(None, [t for t, _ in wrapper], folded, autojunk=False).get_matching_blocks():
-            kinds[b : b + size] = [kind for _, kind in wrapper[a : a + size]]
-        known[key] = kinds
+        known[key] = [wrapper[place][1] for place in embedded([t for t, _ in wrapper], folded)]
     slots = [known[key][place] for token, place in zip(tokens, places, strict=True) if token.startswith(TEXT)]
     most = max(slots, default=0)
     return " ".join(text for text, kind in zip(texts, slots, strict=True) if kind == most > 0)
@@ -164,24 +179,22 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = Counter()
-            for own, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                seen[own, " ".join(fold(read_page(page)[0])[0])] += 1
+            columns = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            seen = list({(own, " ".join(fold(read_page(page)[0])[0])) for own, page in columns})
             yield pa.RecordBatch.from_arrays(
-                [pa.array([h for h, _ in seen], pa.string()), pa.array([s for _, s in seen], pa.string()), pa.array(seen.values(), pa.int64())],
-                names=["host", "stream", "pages"],
+                [pa.array([h for h, _ in seen], pa.string()), pa.array([s for _, s in seen], pa.string())], names=["host", "stream"]
             )
 
-    def infer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrapper: list[list] = []
-        for batch in batches:
-            for stream in batch.column(batch.schema.get_field_index("stream")).to_pylist():
-                tokens = stream.split()
-                if not wrapper:
-                    wrapper = [[t, False] for t in tokens]
-                elif len(wrapper) <= MAX_WRAPPER:
-                    wrapper = align(wrapper, tokens)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([json.dumps([[t, judged(t)] for t, _ in wrapper])])], names=["host", "wrapper"])
+    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
+        for own, group in groupby(rows, itemgetter(0)):
+            wrapper = reduce(align, ([[t, False] for t in stream.split()] for _, stream in group))
+            yield pa.RecordBatch.from_arrays([pa.array([own]), pa.array([json.dumps(wrapper)])], names=["host", "wrapper"])
+
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = sorted(part for batch in batches for part in batch.column(batch.schema.get_field_index("wrapper")).to_pylist())
+        wrapper = json.dumps([[t, judged(t)] for t, _ in reduce(align, map(json.loads, parts))])
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([wrapper])], names=["host", "wrapper"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[list[list], dict]] = {}
@@ -193,8 +206,8 @@ def extract(pages: DataFrame) -> DataFrame:
                 texts.append(main_text(page, *known[wrapper]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    different = pages.select("host", "html").mapInArrow(streams, "host string, stream string, pages bigint")
-    counted = different.groupBy("host", "stream").agg(F.sum("pages").alias("pages"))
-    wrappers = stored(counted.groupBy("host").applyInArrow(infer, "host string, wrapper string"), "wrappers")
+    different = pages.select("host", "html").mapInArrow(streams, "host string, stream string").distinct()
+    partial = different.sortWithinPartitions("host", "stream").mapInArrow(infer, "host string, wrapper string")
+    wrappers = stored(partial.groupBy("host").applyInArrow(merge, "host string, wrapper string"), "wrappers")
     kind = pages.schema["page_id"].dataType.simpleString()
     return pages.join(wrappers, "host").select("page_id", "url", "html", "wrapper").mapInArrow(read, f"page_id {kind}, url string, text string")
