@@ -68,6 +68,13 @@ def test_leaks(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leak_in_a_document_shorter_than_the_item(spark):
+    text = words(random.Random(8), 40)
+    docs = spark.createDataFrame([(1, text.rsplit(" ", 1)[0]), (2, text.split(" ", 3)[3]), (3, text.rsplit(" ", 9)[0])], EMPTY)
+    found = find_leaks(docs, spark.createDataFrame([(5, text)], "item_id int, text string")).collect()
+    assert {r["doc_id"]: (r["start_word"], r["similarity"]) for r in found} == {1: (0, 35 / 36), 2: (0, 33 / 36)}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(i, words(rng, 80) + (" zuxxo zuxxim" if i % 4 == 0 else "") + f" {words(rng, 9)}", "s") for i in range(400)]

@@ -3,7 +3,8 @@
 Every run of as many words as an item has is a window. A window's SimHash fingerprint is looked up in a
 multi-index: fingerprints within ``MAX_BITS`` bits agree in one of eight blocks but for ``BLOCK_BITS`` bits, so
 the index misses none of them. The shingles of each candidate are then compared exactly. Windows without a
-single benchmark shingle can't be alike and get no fingerprint.
+single benchmark shingle can't be alike and get no fingerprint. A document shorter than an item is one window,
+compared with every item that has enough of its shingles.
 """
 
 from __future__ import annotations
@@ -59,6 +60,10 @@ class ItemIndex:
         values = np.arange(256, dtype=np.uint8)
         self.near = np.bitwise_count(values[:, None, None] ^ self.prints) <= BLOCK_BITS
 
+    def sharing(self, shingles: np.ndarray, least: float) -> np.ndarray:
+        """Items with at least a share of ``least`` of their shingles among the given ones."""
+        return np.flatnonzero(np.isin(self.shingles, shingles).sum(axis=1) / self.width >= least)
+
     def candidates(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Windows and items whose fingerprints are within the radius."""
         found = np.zeros((len(prints), len(self.ids)), dtype=bool)
@@ -113,9 +118,13 @@ class Items:
         for run in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * width) + 1):
             low = max(0, run[0] - width + 1)
             part = shingles[low : run[-1] + width]
-            if len(part) < width:
+            if len(part) >= width:
+                found = zip(*index.candidates(_window_prints(part, width)), strict=True)
+            elif len(run) / width >= self.least:
+                found = ((0, item) for item in index.sharing(part, self.least))
+            else:
                 continue
-            for window, item in zip(*index.candidates(_window_prints(part, width)), strict=True):
+            for window, item in found:
                 item_id = index.ids[item]
                 if best.get(item_id, (0.0, 0))[0] < 1:
                     alike = similarity(part[window : window + width], index.shingles[item])
@@ -127,7 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, le
     """Each pair of a document (doc_id, text) and a benchmark item (item_id, text) found in it.
 
     Case and ASCII punctuation don't count; ``start_word`` counts the words before the best
-    window. Null and wordless texts match nothing. Items shorter than a shingle must occur whole. Repeated rows give repeated
+    window. A document shorter than the item is compared as a whole. Null and wordless texts match nothing. Items shorter than a shingle must occur whole. Repeated rows give repeated
     pairs. The benchmark is sent to the executors in blocks of at most about 20 MB, each tried on all documents.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
