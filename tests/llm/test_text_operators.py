@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tieout.llm.decontamination import find_leaks
+from tieout.llm.decontamination import Items, find_leaks
 from tieout.llm.markov import score_texts
 from tieout.llm.personal_data import amount, find_personal_data, redacted, written
 from tieout.llm.phrase_prints import compare_with_edits
@@ -75,6 +75,16 @@ def test_leak_in_a_document_shorter_than_the_item(spark):
     assert {r["doc_id"]: (r["start_word"], r["similarity"]) for r in found} == {1: (0, 35 / 36), 2: (0, 33 / 36)}
 
 
+def test_leaks_of_long_items_with_foreign_words():
+    rng = random.Random(9)
+    items = [(i, words(rng, 404, 4).encode()) for i in range(20)]
+    known = Items(items, 5, 0.8)
+    for item_id, text in items:
+        own = text.split()
+        own[200:226] = [b"foreign%d" % i for i in range(26)]
+        assert list(known.leaks(b" ".join(own))) == [item_id]
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(i, words(rng, 80) + (" zuxxo zuxxim" if i % 4 == 0 else "") + f" {words(rng, 9)}", "s") for i in range(400)]

@@ -17,11 +17,10 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.words import byte_texts, window_hashes
+from tieout.llm.words import WordHashes, byte_texts, window_hashes
 
 BLOCKS = 8
 MAX_BITS = 20
@@ -79,10 +78,11 @@ class Items:
 
     def __init__(self, items: list[tuple[int, bytes]], shingle_words: int, least: float):
         self.least = least
-        self.hashes = {w: xxhash.xxh64_intdigest(w) | 1 for _, text in items for w in _plain_words(text)}
+        self.every = WordHashes()
+        self.hashes = {w: self.every[w] for _, text in items for w in _plain_words(text)}
         by_size: dict[tuple[int, int], list[tuple[int, np.ndarray]]] = {}
         for item_id, text in items:
-            words = self.words(text)
+            words = self.every.of(_plain_words(text))
             if len(words):
                 size = min(shingle_words, len(words))
                 by_size.setdefault((size, len(words)), []).append((item_id, window_hashes(words, size)))
@@ -92,22 +92,22 @@ class Items:
         self.known = {s: np.unique(np.concatenate([x for i in own for x in i.shingles])) for s, own in self.indexes.items()}
         self.maybe = {s: np.bincount((k % np.uint64(_FILTER)).astype(np.int64), minlength=_FILTER) > 0 for s, k in self.known.items()}
 
-    def words(self, text: bytes | None) -> np.ndarray:
-        """Hashes of a text's words; 0 for words that no item has."""
-        words = _plain_words(text)
-        return np.fromiter(map(self.hashes.get, words, repeat(0)), dtype=np.uint64, count=len(words))
-
     def leaks(self, text: bytes | None) -> dict[int, tuple[float, int]]:
         """For each item found in the text, the best similarity and the word where that window starts."""
         best: dict[int, tuple[float, int]] = {}
-        words = self.words(text)
+        words = _plain_words(text)
+        known = np.fromiter(map(self.hashes.get, words, repeat(0)), dtype=np.uint64, count=len(words))
+        hashes = None
         for size, indexes in self.indexes.items():
-            shingles = window_hashes(words, size)
+            shingles = window_hashes(known, size)
             hits = np.flatnonzero(self.maybe[size][(shingles % np.uint64(_FILTER)).astype(np.int64)])
             if len(hits):
                 places = np.searchsorted(self.known[size], shingles[hits]) % len(self.known[size])
                 hits = hits[self.known[size][places] == shingles[hits]]
             if len(hits):
+                # Words that no item has need hashes of their own here: equal ones would pull the fingerprints together.
+                hashes = self.every.of(words) if hashes is None else hashes
+                shingles = window_hashes(hashes, size)
                 for index in indexes:
                     self._search(index, shingles, hits, best)
         return best
