@@ -141,6 +141,15 @@ def test_language_model_beats_word_counts(spark):
         assert row["score"] > row["base_score"]
 
 
+def test_language_model_learns_from_long_texts(spark):
+    rng = random.Random(10)
+    kinds = [words(rng, 40).split() for _ in range(2)]
+    rows = [(i, " ".join(rng.choices(kinds[i % 2], k=5_200))) for i in range(12)] + [(i, "same text") for i in range(20, 60)]
+    docs = spark.createDataFrame(rows, EMPTY)
+    found = score_texts(docs, docs).agg(F.sum("score"), F.sum("base_score")).first()
+    assert found[0] > 0.9 * found[1]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], EMPTY)
     assert near_duplicates(none, 3, 2).count() == 0

@@ -2,9 +2,9 @@
 
 Latent states emit symbols: each frequent word is one, all rarer words count by how they
 end. A rarer word's probability is that of its symbol times its share of the symbol's
-words. Baum-Welch runs first on a bounded sample, to find distinct states, and then over all training
-documents: every partition sends its expected counts, and the model is made from their sum. Forward
-recursion gives each text's exact probability.
+words. Baum-Welch begins on a bounded sample, to find distinct states, and then goes over all training
+documents until their likelihood settles: in each round every partition sends its expected counts, and the next
+model is made from their sum. Forward recursion gives each text's exact probability.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from tieout.llm.words import MAX_KEPT, byte_texts
 
 STATES = 8
 ENDINGS = 256
-MAX_SYMBOLS = 30_000
+#: This many of the most frequent words have a symbol each, and so has every word seen ``SYMBOL_COUNT`` times.
+LEAST_SYMBOLS = 30_000
+SYMBOL_COUNT = 20
 MAX_KNOWN = 600_000
 SAMPLE_DOCS = 1_000
 SAMPLE_ROUNDS = 20
@@ -96,7 +98,7 @@ class Model:
         return states, scales
 
     def expected(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Expected counts of starts, moves and emissions."""
+        """Expected counts of starts, moves and emissions, and the texts' log-likelihood."""
         before, scales = self.forward(symbols, starts, lengths)
         after = np.ones_like(before)
         ahead = self.emits[symbols] / scales[:, None]
@@ -112,7 +114,7 @@ class Model:
         later = np.flatnonzero(later)
         moves = self.moves * (before[later - 1].T @ (ahead[later] * after[later]))
         emits = [np.bincount(symbols, weights=s, minlength=len(self.emits)) for s in shares.T]
-        return shares[starts].sum(axis=0), moves, np.stack(emits, axis=1)
+        return shares[starts].sum(axis=0), moves, np.stack(emits, axis=1), np.log(scales).sum(keepdims=True)
 
 
 def _groups(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -131,17 +133,17 @@ def first_model(sequences: list[np.ndarray], symbols: int) -> Model:
     model = Model(np.ones(STATES), 1e4 * np.eye(STATES) + 50, seen * rng.uniform(0.5, 1.5, (symbols, STATES)))
     for _ in range(SAMPLE_ROUNDS if sequences else 0):
         counts = [model.expected(*group[1:]) for group in _groups(sequences)]
-        model = Model(*(sum(part) for part in zip(*counts, strict=True)))
+        model = Model(*[sum(part) for part in zip(*counts, strict=True)][:3])
     return model
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) -> DataFrame:
     """Score each row of ``docs`` (doc_id, text) by a model of ``training`` (text).
 
     Words end at ASCII white space, A-Z count as a-z, and every text ends with an end token. A null text is empty. Returns
     doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score (log10 probability by word counts alone, plus one
     each) and score (the model's log10 probability). Words are told apart by 63 bits. Without
-    training rows every count is zero.
+    training rows every count is zero. Training ends once a round adds less than ``settled`` to the mean log-likelihood of a token.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -163,9 +165,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     different = sum(words for _, words in by_count) + bool(ends)
     reached = np.cumsum([words for _, words in by_count])
     least = min((n for (n, _), r in zip(by_count, reached, strict=True) if r <= MAX_KNOWN), default=1 << 62)
-    frequent = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    frequent = counts.where(F.col("n") >= min(least, SYMBOL_COUNT)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     keys, seen = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    symbols = min(MAX_SYMBOLS, len(keys))
+    symbols = max(min(LEAST_SYMBOLS, len(keys)), int((seen >= SYMBOL_COUNT).sum()))
     sizes = np.ones(ENDINGS)
     ending = F.col("word") % ENDINGS
     for row in counts.groupBy(ending.alias("ending")).agg((F.sum("n") + F.count("*")).alias("size")).collect():
@@ -179,17 +181,26 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             kept["words"] = Vocabulary(*words.value)
         return kept["words"]
 
-    sample = training.where(F.length("text") <= 20_000).orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS).collect()
+    begun = training.where("text IS NOT NULL").select(F.left("text", F.lit(20_000)).alias("text")).withColumn("hash", F.xxhash64("text"))
+    chosen = [r["hash"] for r in begun.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCS).collect()]
+    sample = begun.where(F.col("hash").isin(chosen)).dropDuplicates(["hash"]).orderBy("hash").collect()
     known = Vocabulary(keys, seen, symbols, sizes)
     model = first_model([known.emitted(known.numbers(r["text"].encode())) for r in sample], symbols + ENDINGS + 1)
     del known
-    first = spark.sparkContext.broadcast(model)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = vocabulary()
+        for batch in batches:
+            texts = [own.emitted(own.numbers(t)).astype(np.int32).tobytes() for t in byte_texts(batch)]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], names=["symbols"])
+
+    encoded = stored(training.mapInArrow(encode, "symbols binary"), "training-symbols")
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, model = vocabulary(), first.value
-        sums = [np.zeros_like(x) for x in (model.start, model.moves, model.emits)]
+        model = latest.value
+        sums = [np.zeros_like(x) for x in (model.start, model.moves, model.emits)] + [np.zeros(1)]
         for batch in batches:
-            for group in _groups([own.emitted(own.numbers(t)) for t in byte_texts(batch)]):
+            for group in _groups([np.frombuffer(t, np.int32) for t in batch.column(0).to_pylist()]):
                 for part, more in zip(sums, model.expected(*group[1:]), strict=True):
                     part += more
         parts = np.array_split(np.concatenate([x.ravel() for x in sums]), COUNT_BLOCKS)
@@ -205,11 +216,15 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], names=["block", "counts"])
 
     kind = "block int, counts binary"
-    added = training.mapInArrow(expect, kind).groupBy("block").applyInArrow(add, kind).collect()
-    if added:
+    likelihood, gain = -np.inf, np.inf
+    while ends and gain >= settled * total:
+        latest = spark.sparkContext.broadcast(model)
+        added = encoded.mapInArrow(expect, kind).groupBy("block").applyInArrow(add, kind).collect()
+        latest.unpersist()
         flat = np.concatenate([np.frombuffer(r["counts"]) for r in sorted(added, key=lambda r: r["block"])])
-        start, moves, emits = np.split(flat, [STATES, STATES + STATES**2])
+        start, moves, emits, now = np.split(flat, [STATES, STATES + STATES**2, len(flat) - 1])
         model = Model(start, moves.reshape(STATES, STATES), emits.reshape(-1, STATES))
+        gain, likelihood = float(now[0]) - likelihood, float(now[0])
     final = spark.sparkContext.broadcast(model)
     unit = float(np.log10(total + different + 1))
     end_weight = float(np.log10(ends + 1))
