@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.decontamination import Items, find_leaks
 from tieout.llm.markov import score_texts
-from tieout.llm.personal_data import amount, find_personal_data, redacted, written
+from tieout.llm.personal_data import amount, different_matches, find_personal_data, redacted, written
 from tieout.llm.phrase_prints import compare_with_edits
 from tieout.llm.simhash import linked, near_duplicates
 from tieout.llm.toxicity import toxicity
@@ -112,6 +112,12 @@ def test_personal_data(spark):
     assert re.match(r"é \[email\]\[email\], \[ip\] and", by_id[0]["text"])
 
 
+def test_repeated_match_is_learned_once(spark):
+    rows = [(1, "phone", i, 0.0, i) for i in range(50)] + [(2, "phone", 7, 1.0, 0), (2, "card", 8, 0.0, 0)]
+    labelled = spark.createDataFrame(rows, "hash long, kind string, features int, label double, context int")
+    assert sorted(map(tuple, different_matches(labelled, 3).collect())) == [(0, 0.0), (7, 1.0), (8, 0.0)]
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(6)
     rows = [(i, words(rng, 300)) for i in range(30)] + ODD

@@ -117,12 +117,19 @@ def _described(found: DataFrame) -> DataFrame:
     )
 
 
-def _added(found: DataFrame) -> DataFrame:
+def different_matches(labelled: DataFrame, limit: int) -> DataFrame:
+    """Features and label of up to ``limit`` different matches, each once however often it is repeated."""
+    one = F.min_by(F.struct("features", "label"), "context").alias("one")
+    return labelled.groupBy("hash", "kind").agg(one).orderBy("hash", "kind").limit(limit).select("one.*")
+
+
+def _added(found: DataFrame, sample_spans: int) -> DataFrame:
     """Uncertain spans that the trees accept and that touch no certain span, the earliest of any that overlap."""
     described = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(_described(found))
-    labelled = described.select("features", F.col("valid").cast("double").alias("label"), F.xxhash64("match").alias("hash"))
-    sample = stored(labelled.orderBy("hash").limit(SAMPLE_SPANS).coalesce(1), "labelled-spans")
-    learned, checked = sample.where("pmod(hash, 4) <> 0"), sample.where("pmod(hash, 4) = 0")
+    label, context = F.col("valid").cast("double").alias("label"), F.xxhash64("ahead", "behind").alias("context")
+    labelled = described.select("kind", "features", label, context, F.xxhash64("match").alias("hash"))
+    checked = labelled.where("pmod(hash, 4) = 0")
+    learned = stored(different_matches(labelled.where("pmod(hash, 4) <> 0"), sample_spans).coalesce(1), "labelled-spans")
     if learned.select("label").distinct().count() < 2:
         return found.where("false")
     model = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(learned)
@@ -143,16 +150,17 @@ def _added(found: DataFrame) -> DataFrame:
     return every.withColumn("free", free).where("free AND NOT sure").drop("free")
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, sample_spans: int = SAMPLE_SPANS) -> DataFrame:
     """``docs`` (doc_id, text and any others) with the columns ``base`` and ``spans``, replaced if there.
 
     Both are arrays of (rank, start, end), ordered so, where rank is the kind's place in ``KINDS``; ``base`` has the
-    certain spans, ``spans`` those and what the trees add. Null and empty texts have none. Repeated rows have the same spans.
+    certain spans, ``spans`` those and what the trees add. The trees learn from up to ``sample_spans`` different
+    matches; their threshold is calibrated on all spans of the matches held out. Null and empty texts have none. Repeated rows have the same spans.
     """
     docs = docs.drop("base", "spans")
     keyed = docs.select(F.col("doc_id"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
     found = stored(spans(keyed), "spans")
-    every = found.where("sure").union(_added(found))
+    every = found.where("sure").union(_added(found, sample_spans))
     rank = reduce(lambda c, k: c.when(F.col("kind") == k, KINDS.index(k)), KINDS[1:], F.when(F.col("kind") == KINDS[0], 0))
     span = F.struct(rank.alias("rank"), F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
     gathered = every.groupBy(F.col("doc_id").alias("span_doc_id"), F.col("text_hash").alias("span_text_hash")).agg(
