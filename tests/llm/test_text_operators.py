@@ -16,7 +16,7 @@ from tieout.llm.markov import score_texts
 from tieout.llm.personal_data import amount, different_matches, find_personal_data, redacted, written
 from tieout.llm.phrase_prints import compare_with_edits
 from tieout.llm.simhash import linked, near_duplicates
-from tieout.llm.toxicity import toxicity
+from tieout.llm.toxicity import chosen_labels, toxicity
 
 ODD = [(90, None), (91, ""), (92, " \n"), (93, "É"), (None, "no id"), (94, "word " * 20_000), (94, "word " * 20_000)]
 EMPTY = "doc_id int, text string"
@@ -96,6 +96,14 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r["predicted"] for r in toxicity(docs, docs, labels.limit(0)).collect()} == {0}
 
 
+def test_labels_are_cut_in_each_partition(spark):
+    labels = spark.range(9_000).selectExpr("id AS doc_id", "int(id % 3 = 0) AS toxic")
+    chosen = chosen_labels(labels, 1_500)
+    assert {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()} == {0: 1_500, 1: 1_500}
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") == 2 and "Window" not in plan
+
+
 def test_personal_data(spark):
     texts = [
         "é a.b@c.de_x@y.zz, 1.2.3.4 and 999.1.1.1; 4111 1111 1111 1111 or 4111111111111112",

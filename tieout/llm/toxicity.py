@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,14 @@ def calibrate(scores: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tup
     return float(found[0]), float(found[1])
 
 
+def chosen_labels(labelled: DataFrame, per_class: int) -> DataFrame:
+    """Up to ``per_class`` rows of each class by a hash of the id; every partition sends only its first ones."""
+    toxic, ordinary = (
+        labelled.where(F.col("toxic") == own).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for own in (1, 0)
+    )
+    return toxic.union(ordinary)
+
+
 def toxicity(
     docs: DataFrame, corpus: DataFrame, labels: DataFrame, threshold: float = 0.3, per_class: int = SAMPLE_PER_CLASS
 ) -> DataFrame:
@@ -116,8 +124,7 @@ def toxicity(
     known = spark.sparkContext.broadcast(None)
     slope = intercept = 0.0
     if len(totals) == 2:
-        by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-        chosen = labelled.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_class)
+        chosen = chosen_labels(labelled, per_class)
         texts = corpus.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         sample = stored(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
 
