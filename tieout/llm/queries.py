@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm import (
+    collocations,
     decontamination,
     markov,
     packing,
@@ -18,6 +19,7 @@ from tieout.llm import (
     personal_data,
     phrase_prints,
     repeated_passages,
+    shingle_join,
     simhash,
     token_files,
     toxicity,
@@ -114,3 +116,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [personal_data.amount("base", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     base = F.sha2(personal_data.written("base"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, personal_data.written("spans").alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most notably."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents with mostly the same word sequences."""
+    return shingle_join.similar_documents(table(spark, folder, "documents"))
