@@ -5,7 +5,8 @@ so only documents that do are candidates. The order is cut into fragments: each
 a pair shares there, and a pair's sum decides. No task ever holds two whole long texts.
 
 Only groups are wanted, not all pairs. Where many documents share a first shingle, each is first compared with one of them, a few
-times over. Pairs that are in one group by then need no comparing; all others are, so no link between groups is lost.
+times over. Pairs that are in one group by then need no comparing. All others are compared, in blocks of bounded size, so no link between
+groups is lost.
 
 Counts for the order come from a sketch of fixed size over all documents. It decides how many candidates there are, never the result.
 """
@@ -13,7 +14,8 @@ Counts for the order come from a sketch of fixed size over all documents. It dec
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tieout.llm.components import components
 from tieout.llm.storage import stored
@@ -30,7 +33,8 @@ from tieout.llm.words import WordHashes, byte_texts, window_hashes
 CELL_BITS = 24
 BLOCK_BITS = 20
 FRAGMENTS = 8
-TURNS = 4
+TURNS = 2
+BLOCK_SETS = 1_000
 
 
 def shingles(text: bytes | None, size: int, hashes: WordHashes) -> np.ndarray:
@@ -92,49 +96,125 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     return total.where(enough).select("a", "b")
 
 
-def _with_groups(entries: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Entries of shingles that still stand in several groups, with each set's group."""
-    if links is None:
+def _possible(percent: int, one: str = "", other: str = "other_") -> Column:
+    """Whether two sets can be similar, judged by one shingle that both have.
+
+    Before it they share at most the shingles that any other set has too, after it all that is left of the smaller rest.
+    """
+    before = F.least(f"{one}before", f"{other}before")
+    rest = F.least(*[F.col(f"{side}size") - F.col(f"{side}place") for side in (one, other)])
+    return (100 + percent) * (before + rest) >= percent * (F.col(f"{one}size") + F.col(f"{other}size"))
+
+
+def _renamed(entries: DataFrame) -> DataFrame:
+    return entries.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "before", "group")])
+
+
+def _with_groups(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Entries of shingles that still stand in several groups, with each set's group and the shingle's largest one."""
+    if groups is None:
         grouped = entries.withColumn("group", F.col("node"))
     else:
-        grouped = entries.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+        grouped = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     sizes = grouped.groupBy("shingle", "group").agg(F.count("*").alias("sets"))
     several = sizes.groupBy("shingle").agg(F.count("*").alias("groups"), F.max_by("group", F.struct("sets", "group")).alias("main"))
     return grouped.join(several.where("groups > 1").select("shingle", "main"), "shingle")
 
 
-def _by_one(entries: DataFrame, turn: int) -> DataFrame:
+def _by_one(entries: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs of each set with one set of another group that shares a first shingle: the one it shares most with."""
-    hub = F.min_by(F.struct("node", "size", "group"), F.xxhash64("group", "node", F.lit(turn))).alias("hub")
-    with_hub = entries.join(entries.groupBy("shingle").agg(hub), "shingle").where(F.col("hub.group") != F.col("group"))
-    counted = with_hub.groupBy("node", "size", "hub").agg(F.count("*").alias("n"))
-    best = counted.groupBy("node", "size").agg(F.max(F.struct("n", "hub")).alias("best"))
-    return best.select(F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("best.hub.node").alias("b"), F.col("best.hub.size").alias("b_size"))
+    columns = [c for c in _renamed(entries).columns if c != "shingle"]
+    hubs = _renamed(entries).groupBy("shingle").agg(F.min_by(F.struct(*columns), F.xxhash64("other_node", F.lit(turn))).alias("hub"))
+    paired = entries.join(hubs, "shingle").select("*", "hub.*").where((F.col("other_group") != F.col("group")) & _possible(percent))
+    counted = paired.groupBy("node", "size", "other_node", "other_size").agg(F.count("*").alias("n"))
+    best = counted.groupBy("node", "size").agg(F.max(F.struct("n", "other_node", "other_size")).alias("best"))
+    return best.select(F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("best.other_node").alias("b"), F.col("best.other_size").alias("b_size"))
 
 
-def _all_others(entries: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets from different groups that can be similar, by what their first shingles have in common.
+def _blocks(entries: DataFrame) -> DataFrame:
+    """Which sets meet in which block: those outside a shingle's main group as ``is_row``, with all that have such a shingle.
 
-    Of two sets, one at least lies outside the shingle's main group, so only such sets are compared with all.
+    A large group is dealt over a grid, so that no block has many more than ``BLOCK_SETS`` sets on a side.
     """
-    few = entries.where("group <> main").select("shingle", *[F.col(c).alias(f"few_{c}") for c in ("node", "size", "place", "group")])
-    both = few.join(entries, "shingle").where(
-        (F.col("few_group") != F.col("group"))
-        & ((F.col("group") == F.col("main")) | (F.col("few_node") < F.col("node")))
-        & (100 * F.least("size", "few_size") >= percent * F.greatest("size", "few_size"))
+    outside, place = F.col("group") != F.col("main"), F.xxhash64("node")
+    members = entries.select("main", "node", "group", "size").distinct()
+    grid = members.groupBy("main").agg(
+        F.ceil(F.count_if(outside) / BLOCK_SETS).alias("rows"), F.ceil(F.count("*") / BLOCK_SETS).alias("columns")
     )
-    swapped = F.col("few_node") > F.col("node")
-
-    def side(name: str, first: bool) -> Column:
-        return F.when(swapped == first, F.col(name)).otherwise(F.col(f"few_{name}"))
-
-    sides = [side(name, first).alias(f"{'a' if first else 'b'}_{name}") for first in (True, False) for name in ("node", "size", "place")]
-    counted = both.select(*sides).groupBy("a_node", "b_node", "a_size", "b_size").agg(
-        F.count("*").alias("shared"), F.max("a_place").alias("a_last"), F.max("b_place").alias("b_last")
+    dealt = members.join(grid, "main")
+    own = ["node", "group", "size"]
+    rows = dealt.where(outside).select(
+        "main", F.pmod(place, "rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), F.lit(True).alias("is_row"), *own
+    )
+    columns = dealt.select(
+        "main", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), F.pmod(place, "columns").alias("column"), F.lit(False).alias("is_row"), *own
     )
-    most = F.col("shared") + F.least(F.col("a_size") - F.col("a_last"), F.col("b_size") - F.col("b_last")) - 1
-    possible = (100 + percent) * most >= percent * (F.col("a_size") + F.col("b_size"))
-    return counted.where(possible).select(F.col("a_node").alias("a"), "a_size", F.col("b_node").alias("b"), "b_size")
+    return rows.union(columns)
+
+
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows whose last column, a list, becomes an array."""
+    for batch in batches:
+        ends, values = batch.columns[-1].offsets.to_numpy(), batch.columns[-1].values.to_numpy()
+        for at, row in enumerate(zip(*[c.to_pylist() for c in batch.columns[:-1]], strict=True)):
+            yield *row, values[ends[at] : ends[at + 1]]
+
+
+class Block:
+    """Shared shingles of a block's rows and columns, summed over the fragments."""
+
+    def __init__(self):
+        self.sets: tuple[dict, dict] = {}, {}
+        self.shared = np.zeros((0, 0), np.int32)
+
+    def _places(self, side: int, parts: list[tuple]) -> np.ndarray:
+        """Numbers of the sets in ``parts``; new ones are added."""
+        own = self.sets[side]
+        return np.array([own.setdefault(node, (len(own), group, size))[0] for node, group, size, _ in parts], np.int64)
+
+    def add(self, rows: list[tuple], columns: list[tuple]) -> None:
+        """Count one fragment. Each part is (node, group, size, places)."""
+        at_rows, at_columns = self._places(0, rows), self._places(1, columns)
+        grown = [(0, len(own) - had) for own, had in zip(self.sets, self.shared.shape, strict=True)]
+        self.shared = np.pad(self.shared, grown)
+        if rows and columns:
+            places = np.concatenate([part[-1] for part in columns])
+            owners = np.repeat(at_columns, [len(part[-1]) for part in columns])
+            order = np.argsort(places, kind="stable")
+            places, owners = places[order], owners[order]
+            for at, part in zip(at_rows, rows, strict=True):
+                low, high = np.searchsorted(places, part[-1]), np.searchsorted(places, part[-1], "right")
+                counts = high - low
+                found = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                self.shared[at] += np.bincount(owners[found], minlength=self.shared.shape[1]).astype(np.int32)
+
+    def links(self, percent: int) -> Iterator[tuple[int, int]]:
+        """Similar sets of different groups; of several in one group, one."""
+        (rows, columns), names = self.sets, list(self.sets[1])
+        groups, sizes = (np.array([own[i] for own in columns.values()], np.int64) for i in (1, 2))
+        for node, (at, group, size) in rows.items():
+            alike = np.flatnonzero(((100 + percent) * self.shared[at].astype(np.int64) >= percent * (size + sizes)) & (groups != group))
+            for first in np.unique(groups[alike], return_index=True)[1]:
+                yield node, names[alike[first]]
+
+
+def _left_over(entries: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the sets of different groups that are similar, whichever shingle they share."""
+    keys = ["main", "row", "column"]
+    parts = _blocks(entries).join(fragments, "node").select(*keys, "fragment", "is_row", "node", "group", "size", "places")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, fragments_of in groupby(_arrays(batches), itemgetter(0, 1, 2)):
+            block = Block()
+            for _, own in groupby(fragments_of, itemgetter(3)):
+                sides: tuple[list, list] = [], []
+                for part in own:
+                    sides[not part[4]].append(part[5:])
+                block.add(*sides)
+            found = list(block.links(percent))
+            yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    return parts.repartition(*keys).sortWithinPartitions(*keys, "fragment").mapInArrow(compare, "a bigint, b bigint")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -160,8 +240,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "node", "size", "first"])
 
     sets = stored(docs.mapInArrow(begin, "doc_id bigint, node bigint, size bigint, first array<bigint>"), "first-shingles")
-    links = _links(docs, sets, sketch, size, percent)
-    names = sets.select("doc_id", "node", "size").join(components(links), "node", "left")
+    names = sets.select("doc_id", "node", "size").join(_groups(docs, sets, sketch, size, percent), "node", "left")
     names = names.select("doc_id", "size", F.coalesce("component", "node").alias("group"))
     smallest = names.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     return names.join(smallest, "group", "left").select(
@@ -169,11 +248,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     )
 
 
-def _links(docs: DataFrame, sets: DataFrame, sketch: Broadcast[np.ndarray], size: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all sets that similar pairs connect."""
+def _groups(docs: DataFrame, sets: DataFrame, sketch: Broadcast[np.ndarray], size: int, percent: int) -> DataFrame:
+    """node and component of all sets that similar pairs connect, but for the first of each group."""
     every = sets.select("node", "size", F.posexplode("first").alias("place", "shingle"))
     several = every.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle")
-    entries = stored(every.join(several, "shingle").distinct(), "shared-shingles")
+    before = F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1
+    entries = stored(every.join(several, "shingle").distinct().withColumn("before", before), "shared-shingles")
 
     wanted = entries.select("node").distinct().join(sets.select("node", "doc_id"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     same = docs["doc_id"].eqNullSafe(F.col("wanted_id"))
@@ -198,12 +278,11 @@ def _links(docs: DataFrame, sets: DataFrame, sketch: Broadcast[np.ndarray], size
             )
 
     fragments = stored(chosen.mapInArrow(cut, "node bigint, fragment int, places array<bigint>").dropDuplicates(["node", "fragment"]), "fragments")
-    found: list[DataFrame] = []
-    for turn in range(TURNS):
-        left = _with_groups(entries, reduce(DataFrame.union, found) if found else None)
-        found.append(stored(_linked(_by_one(left, turn), fragments, percent), "links"))
-        if found[-1].isEmpty():
-            break
-    left = stored(_with_groups(entries, reduce(DataFrame.union, found)), "groups-left")
-    found.append(stored(_linked(_all_others(left, percent), fragments, percent), "links"))
-    return reduce(DataFrame.union, found)
+    groups = None
+    for turn in range(TURNS + 1):
+        left = stored(_with_groups(entries, groups), "groups-left")
+        links = _linked(_by_one(left, turn, percent), fragments, percent) if turn < TURNS else _left_over(left, fragments, percent)
+        if groups is not None:
+            links = links.union(groups)
+        groups = components(stored(links, "links"))
+    return groups
