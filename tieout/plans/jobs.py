@@ -155,9 +155,7 @@ def date_partitioned_outcomes(ledger: DataFrame, feed: DataFrame, out_dir: str)
     over tasks and splits a hot date.
     """
     result = matching.dated_outcomes(contracts.clean_ledger(ledger), contracts.clean_feed(feed), TOLERANCE)
-    path = f"{out_dir}/outcomes"
-    result.hint("rebalance", "outcome_date").write.mode("overwrite").partitionBy("outcome_date").parquet(path)
-    return ledger.sparkSession.read.parquet(path).select(*result.columns)
+    return write_table(result.hint("rebalance", "outcome_date"), f"{out_dir}/outcomes", ["outcome_date"])
 
 
 def at_risk_alerts(dated_outcomes: DataFrame, out_dir: str, threshold: Decimal | str = Decimal("100000.00")) -> DataFrame:

@@ -55,13 +55,13 @@ def orders_in(spark: SparkSession, folder: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet, replacing what was there, and read it back.
 
-    Reading back cuts the lineage: later steps start from the stored table.
+    Reading back cuts the lineage: later steps start from the stored table. The schema is known, so an empty table reads back too.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
