@@ -3,15 +3,20 @@
 Latent states emit symbols: each frequent word is one, all rarer words count by how they
 end. A rarer word's probability is that of its symbol times its share of the symbol's
 words. Baum-Welch begins on a bounded sample, to find distinct states, and then goes over all training
-documents until their likelihood settles: in each round every partition sends its expected counts, and the next
-model is made from their sum. Forward recursion gives each text's exact probability.
+documents until their likelihood settles: in each round every partition sends the expected counts of the symbols that it has, they are
+summed by symbol, and the next model is made from them. Forward recursion gives each text's exact probability.
+
+Texts are worked on step by step, all first tokens of a group together, then all second ones. Longer texts are cut into
+pieces. What a piece does to each state is computed first; so every piece knows the states before and after it, and the result is that
+of the whole text.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +30,19 @@ from tieout.llm.words import MAX_KEPT, byte_texts
 
 STATES = 8
 ENDINGS = 256
-#: This many of the most frequent words have a symbol each, and so has every word seen ``SYMBOL_COUNT`` times.
+#: This many of the most frequent words have a symbol each, and so has every word seen ``SYMBOL_COUNT`` times, as long as there
+#: are at most ``MAX_SYMBOLS``: 13 MB of probabilities, sent to every executor in each round.
 LEAST_SYMBOLS = 30_000
 SYMBOL_COUNT = 20
-MAX_KNOWN = 600_000
+MAX_SYMBOLS = 400_000
 SAMPLE_DOCS = 1_000
+SAMPLE_CHARS = 5_000_000
 SAMPLE_ROUNDS = 20
-GROUP_TOKENS = 200_000
-COUNT_BLOCKS = 32
+GROUP_TOKENS = 1_000_000
+PIECE_TOKENS = 2048
+SCALED_STEPS = 4
+BLOCK_SYMBOLS = 1 << 14
+COUNTS = "block int, symbols binary, totals binary, shares binary"
 
 
 def word_key(word: bytes) -> int:
@@ -41,38 +51,56 @@ def word_key(word: bytes) -> int:
 
 
 class Vocabulary(dict):
-    """Numbers for words: a place among the frequent words, or the complement of the word's key."""
+    """Numbers for words: a symbol of its own for each frequent word, or the complement of the word's key."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, symbols: int, sizes: np.ndarray):
-        """``keys`` and ``counts`` by falling count; the first ``symbols`` have a symbol each.
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray):
+        """``keys`` of the frequent words, ascending, and their counts.
 
         ``sizes`` has each ending's tokens and different words beyond those, plus one.
         """
         super().__init__()
-        self.places = dict(zip(keys.tolist(), range(len(keys)), strict=True))
-        self.end = symbols + ENDINGS
-        endings = symbols + keys % ENDINGS
-        self.symbol = np.where(np.arange(len(keys)) < symbols, np.arange(len(keys)), endings)
-        self.weight = np.log10(counts + 1.0)
-        self.symbols, self.sizes = symbols, np.log10(sizes)
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_KEPT:
-            self.clear()
-        key = word_key(word)
-        value = self[word] = self.places.get(key, ~key)
-        return value
+        self.keys_, self.symbols, self.end = keys, len(keys), len(keys) + ENDINGS
+        self.weight, self.sizes = np.log10(counts + 1.0), np.log10(sizes)
 
     def numbers(self, text: bytes | None) -> np.ndarray:
         words = (text or b"").lower().split()
+        new = [word for word in set(words) if word not in self]
+        if new:
+            if len(self) + len(new) > MAX_KEPT:
+                self.clear()
+                new = list(set(words))
+            keys = np.fromiter(map(word_key, new), np.int64, len(new))
+            places = np.searchsorted(self.keys_, keys)
+            known = np.append(self.keys_, -1)[places] == keys
+            self.update(zip(new, np.where(known, places, ~keys).tolist(), strict=True))
         return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
 
     def emitted(self, numbers: np.ndarray) -> np.ndarray:
         """Each word's symbol, and the end's."""
-        if not len(self.symbol):
-            return np.append(self.symbols + ~numbers % ENDINGS, self.end)
-        known = self.symbol[np.maximum(numbers, 0)]
-        return np.append(np.where(numbers >= 0, known, self.symbols + ~numbers % ENDINGS), self.end)
+        return np.append(np.where(numbers >= 0, numbers, self.symbols + ~numbers % ENDINGS), self.end)
+
+
+class Steps:
+    """Pieces of texts laid out step by step, the longest first in each step."""
+
+    def __init__(self, pieces: list[np.ndarray]):
+        lengths = np.array([len(p) for p in pieces], np.int64)
+        self.order = np.argsort(-lengths, kind="stable")
+        lengths = lengths[self.order]
+        self.active = np.searchsorted(-lengths, -np.arange(lengths[0]))
+        self.starts = np.cumsum(self.active) - self.active
+        self.last = self.starts[lengths - 1] + np.arange(len(pieces))
+        owners = np.repeat(np.arange(len(pieces)), lengths)
+        step = np.arange(len(owners)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        places = self.starts[step] + owners
+        self.symbols, self.owners = np.empty(len(owners), np.int64), np.empty(len(owners), np.int64)
+        self.symbols[places] = np.concatenate([pieces[i] for i in self.order])
+        self.owners[places] = owners
+
+    def __iter__(self) -> Iterator[tuple[slice, int]]:
+        """Each step's tokens, and how many pieces go on to it."""
+        for start, active in zip(self.starts.tolist(), self.active.tolist(), strict=True):
+            yield slice(start, start + active), active
 
 
 class Model:
@@ -80,50 +108,108 @@ class Model:
 
     def __init__(self, start: np.ndarray, moves: np.ndarray, emits: np.ndarray):
         overall = (emits.sum(axis=1) + 0.5) / (emits.sum() + 0.5 * len(emits))
-        self.start = (start + 1) / (start.sum() + len(start))
-        self.moves = (moves + 1) / (moves.sum(axis=1, keepdims=True) + len(start))
-        self.emits = (emits + 20 * overall[:, None]) / (emits.sum(axis=0) + 20)
-
-    def forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Scaled state probabilities and scales at each token. Texts come by falling length."""
-        states, scales = self.emits[symbols], np.empty(len(symbols))
-        active = len(starts)
-        for step in range(lengths[0]):
-            while lengths[active - 1] <= step:
-                active -= 1
-            at = starts[:active] + step
-            now = states[at] * (states[at - 1] @ self.moves if step else self.start)
-            scales[at] = total = now.sum(axis=1)
-            states[at] = now / total[:, None]
+        self.ones = np.ones(len(start), np.float32)
+        self.start = ((start + 1) / (start.sum() + len(start))).astype(np.float32)
+        self.moves = ((moves + 1) / (moves.sum(axis=1, keepdims=True) + len(start))).astype(np.float32)
+        self.emits = ((emits + 20 * overall[:, None]) / (emits.sum(axis=0) + 20)).astype(np.float32)
+
+    def _effects(self, pieces: list[np.ndarray]) -> np.ndarray:
+        """For each piece, how likely it is from each state before it to each state after it, up to a factor."""
+        steps = Steps(pieces)
+        emits = self.emits.take(steps.symbols, 0)
+        emits /= (emits @ self.ones)[:, None]
+        now = np.repeat(np.eye(len(self.start), dtype=np.float32)[None], len(pieces), axis=0)
+        for at, (own, active) in enumerate(steps):
+            part = now[:active]
+            if at:
+                part[:] = (part.reshape(-1, len(self.start)) @ self.moves).reshape(part.shape)
+            part *= emits[own][:, None, :]
+            if at % SCALED_STEPS == 0:
+                part /= part.max(axis=(1, 2), keepdims=True)
+        effects = np.empty_like(now)
+        effects[steps.order] = now
+        return effects
+
+    def pieces(self, texts: list[np.ndarray], size: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Texts in pieces of at most ``size`` tokens: pieces, their texts, and the states expected at each one's first token, before it and after it.
+
+        The states before a text's first piece are zero.
+        """
+        parts = [[t[i : i + size] for i in range(0, len(t), size)] for t in texts]
+        texts_of = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
+        begin = np.tile(self.start, (len(texts_of), 1))
+        before, after = np.zeros_like(begin), np.ones_like(begin)
+        several = [piece for own in parts if len(own) > 1 for piece in own]
+        every = iter(self._effects(several) if several else ())
+        first = 0
+        for own in parts:
+            if len(own) > 1:
+                effects = list(islice(every, len(own)))
+                for at, effect in enumerate(effects[:-1], first + 1):
+                    state = begin[at - 1] @ effect
+                    before[at] = state / state.sum()
+                    begin[at] = before[at] @ self.moves
+                for at in range(first + len(own) - 2, first - 1, -1):
+                    later = self.moves @ (effects[at - first + 1] @ after[at + 1])
+                    after[at] = later / (before[at + 1] @ later)
+            first += len(own)
+        return [piece for own in parts for piece in own], texts_of, begin, before, after
+
+    def forward(self, steps: Steps, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scaled state probabilities and scales at each token; ``begin`` in the order of ``steps``."""
+        states, scales = self.emits.take(steps.symbols, 0), np.empty(len(steps.symbols), np.float32)
+        before = None
+        for own, active in steps:
+            now = states[own]
+            now *= begin if before is None else before[:active] @ self.moves
+            scales[own] = total = now @ self.ones
+            now /= total[:, None]
+            before = now
         return states, scales
 
-    def expected(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    def likelihoods(self, texts: list[np.ndarray], size: int = PIECE_TOKENS) -> np.ndarray:
+        """Each text's log10 probability."""
+        pieces, texts_of, begin, _, _ = self.pieces(texts, size)
+        steps = Steps(pieces)
+        scales = self.forward(steps, begin[steps.order])[1]
+        return np.bincount(texts_of[steps.order][steps.owners], np.log10(scales, dtype=np.float64), len(texts))
+
+    def expected(self, texts: list[np.ndarray], size: int = PIECE_TOKENS) -> tuple[np.ndarray, ...]:
         """Expected counts of starts, moves and emissions, and the texts' log-likelihood."""
-        before, scales = self.forward(symbols, starts, lengths)
-        after = np.ones_like(before)
-        ahead = self.emits[symbols] / scales[:, None]
-        active = 0
-        for step in range(lengths[0] - 2, -1, -1):
-            while active < len(lengths) and lengths[active] > step + 1:
-                active += 1
-            at = starts[:active] + step
-            after[at] = (ahead[at + 1] * after[at + 1]) @ self.moves.T
-        shares = before * after
-        later = np.ones(len(symbols), dtype=bool)
-        later[starts] = False
-        later = np.flatnonzero(later)
-        moves = self.moves * (before[later - 1].T @ (ahead[later] * after[later]))
-        emits = [np.bincount(symbols, weights=s, minlength=len(self.emits)) for s in shares.T]
-        return shares[starts].sum(axis=0), moves, np.stack(emits, axis=1), np.log(scales).sum(keepdims=True)
-
-
-def _groups(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts of like length together: their places, symbols, starts and lengths."""
-    lengths = np.array([len(s) for s in sequences], dtype=np.int64)
-    order = np.argsort(-lengths, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(np.cumsum(lengths[order]) // GROUP_TOKENS)) + 1):
-        if len(own):
-            yield own, np.concatenate([sequences[i] for i in own]), np.cumsum(lengths[own]) - lengths[own], lengths[own]
+        pieces, texts_of, begin, before, after_last = self.pieces(texts, size)
+        steps = Steps(pieces)
+        begin, before, after_last = (x[steps.order] for x in (begin, before, after_last))
+        states, scales = self.forward(steps, begin)
+        ahead = self.emits.take(steps.symbols, 0)
+        ahead /= scales[:, None]
+        moves, later = np.zeros_like(self.moves, np.float64), None
+        for own, active in reversed(list(steps)):
+            going_on = 0 if later is None else len(later)
+            after = np.empty((active, len(self.start)), np.float32)
+            after[going_on:] = after_last[going_on:active]
+            if going_on:
+                after[:going_on] = later @ self.moves.T
+                moves += states[own][:going_on].T @ later
+            later = ahead[own]
+            later *= after
+            states[own] *= after
+        moves += before.T @ later
+        first = np.flatnonzero(before.sum(axis=1) == 0)
+        emits = np.stack([np.bincount(steps.symbols, share, len(self.emits)) for share in np.ascontiguousarray(states.T, np.float64)], axis=1)
+        return states[first].sum(axis=0), self.moves * moves, emits, np.log(scales, dtype=np.float64).sum(keepdims=True)
+
+
+def _groups(sequences: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Texts in groups of about ``GROUP_TOKENS``."""
+    group, size = [], 0
+    for sequence in sequences:
+        group.append(sequence)
+        size += len(sequence)
+        if size >= GROUP_TOKENS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def first_model(sequences: list[np.ndarray], symbols: int) -> Model:
@@ -132,18 +218,47 @@ def first_model(sequences: list[np.ndarray], symbols: int) -> Model:
     seen = np.bincount(np.concatenate([*sequences, np.zeros(0, np.int64)]), minlength=symbols)[:, None]
     model = Model(np.ones(STATES), 1e4 * np.eye(STATES) + 50, seen * rng.uniform(0.5, 1.5, (symbols, STATES)))
     for _ in range(SAMPLE_ROUNDS if sequences else 0):
-        counts = [model.expected(*group[1:]) for group in _groups(sequences)]
+        counts = [model.expected(group) for group in _groups(sequences)]
         model = Model(*[sum(part) for part in zip(*counts, strict=True)][:3])
     return model
 
 
+def _counted(start: np.ndarray, moves: np.ndarray, emits: np.ndarray, likelihood: np.ndarray) -> pa.RecordBatch:
+    """Expected counts as rows: block -1 has all but the emissions, the others those of their symbols that occurred."""
+    rows = [(-1, b"", np.concatenate([start, moves.ravel(), likelihood]).astype(np.float64).tobytes(), b"")]
+    totals = emits.sum(axis=1)
+    for low in range(0, len(emits), BLOCK_SYMBOLS):
+        found = low + np.flatnonzero(totals[low : low + BLOCK_SYMBOLS])
+        shares = (emits[found] / totals[found, None]).astype(np.float16)
+        rows.append((low // BLOCK_SYMBOLS, (found - low).astype(np.uint16).tobytes(), totals[found].astype(np.float32).tobytes(), shares.tobytes()))
+    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["block", "symbols", "totals", "shares"])
+
+
+def _add_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of one block of ``_counted``."""
+    block = key[0].as_py()
+    total = np.zeros(STATES + STATES**2 + 1) if block < 0 else np.zeros((BLOCK_SYMBOLS, STATES), np.float64)
+    for batch in batches:
+        columns = [batch.column(batch.schema.get_field_index(name)).to_pylist() for name in ("symbols", "totals", "shares")]
+        for symbols, totals, shares in zip(*columns, strict=True):
+            if block < 0:
+                total += np.frombuffer(totals)
+            else:
+                own = np.frombuffer(shares, np.float16).reshape(-1, STATES).astype(np.float32)
+                total[np.frombuffer(symbols, np.uint16)] += own * np.frombuffer(totals, np.float32)[:, None]
+    data = (total if block < 0 else total.astype(np.float32)).tobytes()
+    yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([data], pa.binary())], names=["block", "counts"])
+
+
 def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) -> DataFrame:
     """Score each row of ``docs`` (doc_id, text) by a model of ``training`` (text).
 
     Words end at ASCII white space, A-Z count as a-z, and every text ends with an end token. A null text is empty. Returns
     doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score (log10 probability by word counts alone, plus one
     each) and score (the model's log10 probability). Words are told apart by 63 bits. Without
-    training rows every count is zero. Training ends once a round adds less than ``settled`` to the mean log-likelihood of a token.
+    training rows every count is zero. Training starts from a model of up to ``SAMPLE_DOCS`` different texts with ``SAMPLE_CHARS``
+    characters in all, then takes all rows in each round. It ends once a round adds less than ``settled`` to the mean log-likelihood of a token.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -163,17 +278,16 @@ def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) ->
     ends = training.count()
     total = sum(n * words for n, words in by_count) + ends
     different = sum(words for _, words in by_count) + bool(ends)
-    reached = np.cumsum([words for _, words in by_count])
-    least = min((n for (n, _), r in zip(by_count, reached, strict=True) if r <= MAX_KNOWN), default=1 << 62)
-    frequent = counts.where(F.col("n") >= min(least, SYMBOL_COUNT)).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    reached = np.cumsum([0] + [words for _, words in by_count])
+    wanted = min(MAX_SYMBOLS, max(LEAST_SYMBOLS, sum(words for n, words in by_count if n >= SYMBOL_COUNT)))
+    least = min((n for (n, _), r in zip(by_count, reached[1:], strict=True) if r <= wanted), default=1 << 62)
+    frequent = counts.where(F.col("n") >= least).toPandas().sort_values("word")
     keys, seen = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    symbols = max(min(LEAST_SYMBOLS, len(keys)), int((seen >= SYMBOL_COUNT).sum()))
     sizes = np.ones(ENDINGS)
-    ending = F.col("word") % ENDINGS
-    for row in counts.groupBy(ending.alias("ending")).agg((F.sum("n") + F.count("*")).alias("size")).collect():
+    rarer = counts.where(F.col("n") < least).groupBy((F.col("word") % ENDINGS).alias("ending"))
+    for row in rarer.agg((F.sum("n") + F.count("*")).alias("size")).collect():
         sizes[row["ending"]] += row["size"]
-    np.subtract.at(sizes, keys[:symbols] % ENDINGS, seen[:symbols] + 1)
-    words = spark.sparkContext.broadcast((keys, seen, symbols, sizes))
+    words = spark.sparkContext.broadcast((keys, seen, sizes))
     kept: dict[str, Vocabulary] = {}
 
     def vocabulary() -> Vocabulary:
@@ -181,11 +295,12 @@ def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) ->
             kept["words"] = Vocabulary(*words.value)
         return kept["words"]
 
-    begun = training.where("text IS NOT NULL").select(F.left("text", F.lit(20_000)).alias("text")).withColumn("hash", F.xxhash64("text"))
-    chosen = [r["hash"] for r in begun.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCS).collect()]
-    sample = begun.where(F.col("hash").isin(chosen)).dropDuplicates(["hash"]).orderBy("hash").collect()
-    known = Vocabulary(keys, seen, symbols, sizes)
-    model = first_model([known.emitted(known.numbers(r["text"].encode())) for r in sample], symbols + ENDINGS + 1)
+    begun = training.where("text IS NOT NULL").withColumn("hash", F.xxhash64("text"))
+    chosen = begun.groupBy("hash").agg(F.max(F.length("text")).alias("chars")).orderBy("hash").limit(SAMPLE_DOCS).collect()
+    fitting = [row["hash"] for row, chars in zip(chosen, accumulate(row["chars"] for row in chosen), strict=True) if chars <= SAMPLE_CHARS]
+    sample = begun.where(F.col("hash").isin(fitting)).dropDuplicates(["hash"]).orderBy("hash").collect()
+    known = Vocabulary(keys, seen, sizes)
+    model = first_model([known.emitted(known.numbers(r["text"].encode())) for r in sample], known.end + 1)
     del known
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,33 +312,22 @@ def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) ->
     encoded = stored(training.mapInArrow(encode, "symbols binary"), "training-symbols")
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = latest.value
-        sums = [np.zeros_like(x) for x in (model.start, model.moves, model.emits)] + [np.zeros(1)]
-        for batch in batches:
-            for group in _groups([np.frombuffer(t, np.int32) for t in batch.column(0).to_pylist()]):
-                for part, more in zip(sums, model.expected(*group[1:]), strict=True):
-                    part += more
-        parts = np.array_split(np.concatenate([x.ravel() for x in sums]), COUNT_BLOCKS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(COUNT_BLOCKS), pa.int32()), pa.array([p.tobytes() for p in parts])], names=["block", "counts"]
-        )
-
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            for part in batch.column(batch.schema.get_field_index("counts")).to_pylist():
-                total = total + np.frombuffer(part)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()])], names=["block", "counts"])
+        model, sums = latest.value, None
+        for group in _groups(np.frombuffer(t, np.int32) for batch in batches for t in batch.column(0).to_pylist()):
+            counts = model.expected(group)
+            sums = counts if sums is None else [part + more for part, more in zip(sums, counts, strict=True)]
+        if sums is not None:
+            yield _counted(*sums)
 
-    kind = "block int, counts binary"
     likelihood, gain = -np.inf, np.inf
     while ends and gain >= settled * total:
         latest = spark.sparkContext.broadcast(model)
-        added = encoded.mapInArrow(expect, kind).groupBy("block").applyInArrow(add, kind).collect()
-        latest.unpersist()
-        flat = np.concatenate([np.frombuffer(r["counts"]) for r in sorted(added, key=lambda r: r["block"])])
-        start, moves, emits, now = np.split(flat, [STATES, STATES + STATES**2, len(flat) - 1])
-        model = Model(start, moves.reshape(STATES, STATES), emits.reshape(-1, STATES))
+        added = encoded.mapInArrow(expect, COUNTS).groupBy("block").applyInArrow(_add_counts, "block int, counts binary").collect()
+        by_block = {row["block"]: row["counts"] for row in added}
+        start, moves, now = np.split(np.frombuffer(by_block.pop(-1)), [STATES, STATES + STATES**2])
+        emits = np.concatenate([np.frombuffer(by_block[block], np.float32) for block in sorted(by_block)]).reshape(-1, STATES)
+        model = Model(start, moves.reshape(STATES, STATES), emits[: len(model.emits)])
+        latest.destroy()
         gain, likelihood = float(now[0]) - likelihood, float(now[0])
     final = spark.sparkContext.broadcast(model)
     unit = float(np.log10(total + different + 1))
@@ -235,16 +339,13 @@ def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) ->
         for batch in batches:
             numbers = [own.numbers(t) for t in byte_texts(batch)]
             emitted = [own.emitted(n) for n in numbers]
-            scores = np.zeros(len(numbers))
-            for places, symbols_, starts, lengths in _groups(emitted):
-                scores[places] = np.add.reduceat(np.log10(model.forward(symbols_, starts, lengths)[1]), starts)
+            scores = np.concatenate([model.likelihoods(group) for group in _groups(emitted)]) if emitted else np.zeros(0)
             base, found, rare = [], [], []
             for at, (words_, symbols_) in enumerate(zip(numbers, emitted, strict=True)):
                 frequent_ = words_[words_ >= 0]
                 base.append(own.weight[frequent_].sum() + end_weight)
                 grouped = (symbols_ >= own.symbols) & (symbols_ < own.end)
                 scores[at] -= own.sizes[symbols_[grouped] - own.symbols].sum()
-                scores[at] += own.weight[frequent_[frequent_ >= own.symbols]].sum()
                 found.append(len(frequent_) + (ends > 0))
                 rare.append(~words_[words_ < 0])
             columns = [
