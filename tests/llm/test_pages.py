@@ -35,6 +35,30 @@ def test_templates_mixed_on_one_host(spark):
     assert {r["page_id"]: r["text"] for r in found} == {0: "x", 1: "Hi", 2: "Long", 3: "in out"}
 
 
+def test_names_that_only_mention_something_else(spark):
+    pages = [
+        '<div class="layout no-sidebar"><article>Text</article></div><div>around</div>',
+        '<body class="with-header"><div class="with-header"><main>Text</main></div>',
+        '<article class="post category-social">Text</article>',
+        '<div class="sidebar-layout"><article>Text</article></div>',
+        "<header>Site</header><div>Text<button>Click</button></div>",
+        '<div>Text</div><section id="comments"><article class="comment">I disagree</article></section>',
+    ]
+    rows = [(i, f"http://h{i}.example/", page) for i, page in enumerate(pages)]
+    found = extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["text"] for r in found} == {"Text"}
+
+
+def test_text_that_recurs_in_a_slot_is_the_template(spark):
+    page = '<div class="werbung">Jetzt kaufen</div><div class="x"><p>Artikel %s</p><p>%s</p></div>'
+    rows = [(i, "http://de.example/", page % (i, "Schluss" if i == 3 else f"Ende {i}")) for i in range(4)]
+    rows += [(i, "http://copy.example/", page % ("a", "b")) for i in range(10, 15)]
+    found = extract(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    texts = {r["page_id"]: r["text"] for r in found}
+    assert texts[1] == "Artikel 1 Ende 1" and texts[3] == "Artikel 3 Schluss"
+    assert {texts[i] for i in range(10, 15)} == {"Jetzt kaufen Artikel a b"}
+
+
 def test_head_without_end_tag():
     page = "<html><head><meta charset=utf-8><title>no</title><style>p{}</style><script>1</script><body><p>Text</p></html>"
     assert read_page(page)[1] == read_page(page.replace("<body>", "</head><body>"))[1] == ["Text"]
