@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from tieout.llm.decontamination import Items, find_leaks
-from tieout.llm.markov import score_texts
+from tieout.llm.markov import Model, score_texts
 from tieout.llm.personal_data import amount, different_matches, find_personal_data, redacted, written
 from tieout.llm.phrase_prints import compare_with_edits
 from tieout.llm.simhash import linked, near_duplicates
@@ -47,8 +49,6 @@ def test_near_copies_against_all_pairs(spark):
 
 
 def test_index_links_every_close_pair():
-    import numpy as np
-
     rng = np.random.default_rng(2)
     near = rng.integers(0, 1 << 63, 40, dtype=np.uint64)[:, None] ^ (np.uint64(1) << rng.integers(0, 63, (40, 30), dtype=np.uint64))
     prints = np.unique(near)
@@ -120,6 +120,22 @@ def test_personal_data(spark):
     assert re.match(r"é \[email\]\[email\], \[ip\] and", by_id[0]["text"])
 
 
+def test_ordinary_text_is_left_alone(spark):
+    # Names and addresses are made up for the test.
+    rng = random.Random(12)
+    rows = []
+    for i in range(600):
+        name, firm = words(rng, 1, 6), words(rng, 1, 7)
+        rows += [(f"Please mail {name}@{firm}.example today.",), (f"Please mail {name} [at] {firm} [dot] example today.",), (f"We arrived at {name}.Then it rained.",)]
+    plain = ["We arrived at noon.Then it rained.", "Look at example.com for more.", "The years 1990 1991 1992 1993 were good", "The years 1990 1991 1992 were good"]
+    docs = spark.createDataFrame([*rows, *[(t,) for t in plain], ("Please mail someone [at] somewhere [dot] example today.",)], "text string")
+    docs = docs.withColumn("doc_id", F.monotonically_increasing_id())
+    found = {r["text"]: r["new"] for r in find_personal_data(docs).select("text", redacted().alias("new")).collect()}
+    assert all(found[t] == t for t in plain)
+    assert sum("[email]" in new for t, new in found.items() if "arrived" in t) == 0
+    assert found["Please mail someone [at] somewhere [dot] example today."] == "Please mail [email] today."
+
+
 def test_repeated_match_is_learned_once(spark):
     rows = [(1, "phone", i, 0.0, i) for i in range(50)] + [(2, "phone", 7, 1.0, 0), (2, "card", 8, 0.0, 0)]
     labelled = spark.createDataFrame(rows, "hash long, kind string, features int, label double, context int")
@@ -139,6 +155,22 @@ def test_fingerprints_follow_edits(spark):
     assert by_id[5]["edited_sha256"] == edited
 
 
+def test_likelihood_is_the_sum_over_all_states():
+    rng = np.random.default_rng(11)
+    model = Model(rng.uniform(0, 9, 3), rng.uniform(0, 9, (3, 3)), rng.uniform(0, 30, (7, 3)))
+    texts = [rng.integers(0, 7, size) for size in (1, 5, 8, 3, 7)]
+
+    def by_paths(text):
+        paths = itertools.product(range(3), repeat=len(text))
+        return sum(model.start[p[0]] * math.prod(model.moves[a, b] for a, b in zip(p, p[1:])) * math.prod(model.emits[x, a] for x, a in zip(text, p)) for p in paths)
+
+    whole = model.expected(texts)
+    for size in (100, 3, 1):
+        assert model.likelihoods(texts, size) == pytest.approx([math.log10(by_paths(t)) for t in texts], abs=1e-5)
+        for part, same in zip(model.expected(texts, size), whole):
+            assert part == pytest.approx(same, abs=1e-4)
+
+
 def test_language_model_beats_word_counts(spark):
     rng = random.Random(7)
     kinds = [words(rng, 40).split(), words(rng, 40).split()]

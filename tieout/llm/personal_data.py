@@ -2,8 +2,9 @@
 
 Generous patterns propose spans, which may overlap. Addresses, card and phone numbers that pass their checks
 are found for certain. They also teach boosted trees what such spans look like, by format and by
-the words around them, without showing them the checks. Other proposals are added
-where the trees' probability reaches a threshold calibrated on spans that they didn't learn from.
+the words around them. Another proposal counts as right if there is evidence: a spelled-out address or a phone number without its plus
+also occurs in its certain form, a card number passes its check. Proposals are added where the trees' probability reaches their kind's
+threshold, calibrated on proposals that the trees didn't learn from. A kind with too few of those adds none.
 
 Everything runs as DataFrame expressions; no text leaves the JVM.
 """
@@ -37,6 +38,9 @@ PROPOSALS = {
 }
 SAMPLE_SPANS = 20_000
 MIN_PRECISION = 0.9
+MIN_CHECKED = 30
+#: A leaf of a tree holds at least so many spans, so that no single match is learned by heart.
+LEAF_SPANS = 20
 CUE = "(?i)(mail|kontakt|contact|write|tel|phone|call|fax|mobile|card|visa|konto|account|pay|ip|host|server)"
 
 
@@ -51,6 +55,22 @@ def _valid(kind: Column, match: Column) -> Column:
     )
 
 
+def _certain_form(kind: Column, match: Column) -> Column:
+    """What a match has in common with its certain form: the plain address, or a phone number's last eight digits."""
+    at = F.regexp_replace(F.lower(match), r" ?[\[(]at[\])] ?| at ", "@")
+    return F.when(kind == "email", F.regexp_replace(at, r" ?[\[(]dot[\])] ?| dot ", ".")).when(
+        kind == "phone", F.right(F.regexp_replace(match, "[^0-9]", ""), F.lit(8))
+    )
+
+
+def with_evidence(found: DataFrame) -> DataFrame:
+    """``found`` with ``right``: whether a span is certain or something shows that it is of its kind."""
+    form = _certain_form(F.col("kind"), F.col("match"))
+    certain = found.where("sure").select("kind", form.alias("form")).where("form IS NOT NULL").distinct().withColumn("known", F.lit(True))
+    known = F.col("sure") | (F.col("valid") & (F.coalesce("known", F.lit(False)) | F.col("kind").isin("card", "ip")))
+    return found.withColumn("form", form).join(certain, ["kind", "form"], "left").withColumn("right", known).drop("form", "known")
+
+
 def _found(pattern: str, kind: str, sure: bool) -> Column:
     """What lies before, in and after each match of one pattern."""
     gaps = F.split("text", pattern, -1)
@@ -109,7 +129,7 @@ def _described(found: DataFrame) -> DataFrame:
         count("[ ()./_-]").alias("signs"),
         F.size(F.split("match", "[^0-9A-Za-z]+")).alias("groups"),
         F.col("match").startswith("+").cast("int").alias("plus"),
-        F.col("match").contains("(").cast("int").alias("bracket"),
+        F.col("match").rlike(r"[\[(]").cast("int").alias("bracket"),
         F.col("ahead").rlike(CUE).cast("int").alias("cue"),
         F.col("ahead").rlike(r"\p{L}\s?$").cast("int").alias("word_before"),
         F.col("behind").rlike(r"^\s?\p{L}").cast("int").alias("word_after"),
@@ -123,24 +143,38 @@ def different_matches(labelled: DataFrame, limit: int) -> DataFrame:
     return labelled.groupBy("hash", "kind").agg(one).orderBy("hash", "kind").limit(limit).select("one.*")
 
 
+def thresholds(tried: list) -> dict[str, float]:
+    """Per kind, the probability from which on enough held-out proposals are right.
+
+    ``tried`` has the proposals of each kind and fiftieth of the probability: kind, step, right, all. A threshold lies halfway between
+    the last step that is good enough and the next one in which any proposals fell.
+    """
+    found: dict[str, float] = {}
+    for kind in {row["kind"] for row in tried}:
+        steps = sorted((row for row in tried if row["kind"] == kind), key=lambda r: -r["step"])
+        right, total = 0.0, 0
+        for row, lower in zip(steps, [*(r["step"] for r in steps[1:]), -1], strict=True):
+            right, total = right + row["right"], total + row["all"]
+            if total >= MIN_CHECKED and right >= MIN_PRECISION * total:
+                found[kind] = (row["step"] + lower + 1) / 100
+    return found
+
+
 def _added(found: DataFrame, sample_spans: int) -> DataFrame:
     """Uncertain spans that the trees accept and that touch no certain span, the earliest of any that overlap."""
-    described = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(_described(found))
-    label, context = F.col("valid").cast("double").alias("label"), F.xxhash64("ahead", "behind").alias("context")
-    labelled = described.select("kind", "features", label, context, F.xxhash64("match").alias("hash"))
-    checked = labelled.where("pmod(hash, 4) = 0")
+    described = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(_described(with_evidence(found)))
+    label, context = F.col("right").cast("double").alias("label"), F.xxhash64("ahead", "behind").alias("context")
+    labelled = described.select("kind", "features", "sure", label, context, F.xxhash64("match").alias("hash"))
     learned = stored(different_matches(labelled.where("pmod(hash, 4) <> 0"), sample_spans).coalesce(1), "labelled-spans")
     if learned.select("label").distinct().count() < 2:
         return found.where("false")
-    model = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(learned)
+    model = GBTClassifier(maxIter=8, maxDepth=4, minInstancesPerNode=LEAF_SPANS, seed=1).fit(learned)
     likely = vector_to_array("probability")[1]
-    tried = model.transform(checked).groupBy(F.floor(likely * 50).alias("step")).agg(F.sum("label").alias("right"), F.count("*").alias("all"))
-    threshold, right, total = 2.0, 0.0, 0
-    for row in sorted(tried.collect(), key=lambda r: -r["step"]):
-        right, total = right + row["right"], total + row["all"]
-        if right >= MIN_PRECISION * total:
-            threshold = row["step"] / 50
-    accepted = model.transform(described.where("NOT sure")).where(likely >= threshold).select(found.columns)
+    tried = model.transform(labelled.where("NOT sure AND pmod(hash, 4) = 0")).groupBy("kind", F.floor(likely * 50).alias("step"))
+    threshold = F.lit(2.0)
+    for kind, least in thresholds(tried.agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()).items():
+        threshold = F.when(F.col("kind") == kind, least).otherwise(threshold)
+    accepted = model.transform(described.where("NOT sure AND valid")).where(likely >= threshold).select(found.columns)
     every = found.where("sure").union(accepted)
     by_start = Window.partitionBy("doc_id", "text_hash").orderBy("start")
     before = F.coalesce(F.max("end").over(by_start.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -155,7 +189,7 @@ def find_personal_data(docs: DataFrame, sample_spans: int = SAMPLE_SPANS) -> Dat
 
     Both are arrays of (rank, start, end), ordered so, where rank is the kind's place in ``KINDS``; ``base`` has the
     certain spans, ``spans`` those and what the trees add. The trees learn from up to ``sample_spans`` different
-    matches; their threshold is calibrated on all spans of the matches held out. Null and empty texts have none. Repeated rows have the same spans.
+    matches; each kind's threshold is calibrated on all proposals held out. Null and empty texts have none. Repeated rows have the same spans.
     """
     docs = docs.drop("base", "spans")
     keyed = docs.select(F.col("doc_id"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
