@@ -14,6 +14,7 @@ of the whole text.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, islice
@@ -39,6 +40,7 @@ SAMPLE_DOCS = 1_000
 SAMPLE_CHARS = 5_000_000
 SAMPLE_ROUNDS = 20
 GROUP_TOKENS = 1_000_000
+WAITING_TOKENS = 5_000_000
 PIECE_TOKENS = 2048
 SCALED_STEPS = 4
 BLOCK_SYMBOLS = 1 << 14
@@ -59,20 +61,19 @@ class Vocabulary(dict):
         ``sizes`` has each ending's tokens and different words beyond those, plus one.
         """
         super().__init__()
-        self.keys_, self.symbols, self.end = keys, len(keys), len(keys) + ENDINGS
+        self.listed, self.symbols, self.end = keys.tolist(), len(keys), len(keys) + ENDINGS
         self.weight, self.sizes = np.log10(counts + 1.0), np.log10(sizes)
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= MAX_KEPT:
+            self.clear()
+        key = word_key(word)
+        place = bisect_left(self.listed, key)
+        value = self[word] = place if place < self.symbols and self.listed[place] == key else ~key
+        return value
+
     def numbers(self, text: bytes | None) -> np.ndarray:
         words = (text or b"").lower().split()
-        new = [word for word in set(words) if word not in self]
-        if new:
-            if len(self) + len(new) > MAX_KEPT:
-                self.clear()
-                new = list(set(words))
-            keys = np.fromiter(map(word_key, new), np.int64, len(new))
-            places = np.searchsorted(self.keys_, keys)
-            known = np.append(self.keys_, -1)[places] == keys
-            self.update(zip(new, np.where(known, places, ~keys).tolist(), strict=True))
         return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
 
     def emitted(self, numbers: np.ndarray) -> np.ndarray:
@@ -199,17 +200,28 @@ class Model:
         return states[first].sum(axis=0), self.moves * moves, emits, np.log(scales, dtype=np.float64).sum(keepdims=True)
 
 
-def _groups(sequences: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    """Texts in groups of about ``GROUP_TOKENS``."""
-    group, size = [], 0
-    for sequence in sequences:
-        group.append(sequence)
-        size += len(sequence)
-        if size >= GROUP_TOKENS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def _groups(sequences: Iterable[np.ndarray]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Texts of like length in groups of about ``GROUP_TOKENS``, with their places."""
+
+    def by_length(waiting: list[tuple[int, np.ndarray]]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+        group, size = [], 0
+        for item in sorted(waiting, key=lambda item: len(item[1])):
+            group.append(item)
+            size += len(item[1])
+            if size >= GROUP_TOKENS:
+                yield tuple(map(list, zip(*group, strict=True)))
+                group, size = [], 0
+        if group:
+            yield tuple(map(list, zip(*group, strict=True)))
+
+    waiting, total = [], 0
+    for item in enumerate(sequences):
+        waiting.append(item)
+        total += len(item[1])
+        if total >= WAITING_TOKENS:
+            yield from by_length(waiting)
+            waiting, total = [], 0
+    yield from by_length(waiting)
 
 
 def first_model(sequences: list[np.ndarray], symbols: int) -> Model:
@@ -218,7 +230,7 @@ def first_model(sequences: list[np.ndarray], symbols: int) -> Model:
     seen = np.bincount(np.concatenate([*sequences, np.zeros(0, np.int64)]), minlength=symbols)[:, None]
     model = Model(np.ones(STATES), 1e4 * np.eye(STATES) + 50, seen * rng.uniform(0.5, 1.5, (symbols, STATES)))
     for _ in range(SAMPLE_ROUNDS if sequences else 0):
-        counts = [model.expected(group) for group in _groups(sequences)]
+        counts = [model.expected(group) for _, group in _groups(sequences)]
         model = Model(*[sum(part) for part in zip(*counts, strict=True)][:3])
     return model
 
@@ -313,7 +325,7 @@ def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) ->
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, sums = latest.value, None
-        for group in _groups(np.frombuffer(t, np.int32) for batch in batches for t in batch.column(0).to_pylist()):
+        for _, group in _groups(np.frombuffer(t, np.int32) for batch in batches for t in batch.column(0).to_pylist()):
             counts = model.expected(group)
             sums = counts if sums is None else [part + more for part, more in zip(sums, counts, strict=True)]
         if sums is not None:
@@ -339,7 +351,9 @@ def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) ->
         for batch in batches:
             numbers = [own.numbers(t) for t in byte_texts(batch)]
             emitted = [own.emitted(n) for n in numbers]
-            scores = np.concatenate([model.likelihoods(group) for group in _groups(emitted)]) if emitted else np.zeros(0)
+            scores = np.zeros(len(numbers))
+            for places, group in _groups(emitted):
+                scores[places] = model.likelihoods(group)
             base, found, rare = [], [], []
             for at, (words_, symbols_) in enumerate(zip(numbers, emitted, strict=True)):
                 frequent_ = words_[words_ >= 0]
