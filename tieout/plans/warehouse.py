@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import utc_day
-from tieout.operators import contracts, followup, gate, history, ledger, matching, reporting, synth
+from tieout.operators import contracts, corrections, followup, gate, history, ledger, matching, reporting, synth
 from tieout.operators.ordering import with_positions
 from tieout.plans import incremental, jobs
 from tieout.schemas import OUTCOME_COLUMNS, TOLERANCE
@@ -242,6 +242,22 @@ def suggested_matches(spark: SparkSession, folder: str) -> DataFrame:
     return followup.suggested_matches(matching.booked_and_settled(_legs(spark, folder), _records(spark, folder)))
 
 
+def misquoted_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    """Open bookings whose money the bank settled under a mistyped id, even one that belongs to another transaction."""
+    return corrections.misquoted_settlements(_outcomes(spark, folder), _records(spark, folder))
+
+
+def combined_settlements(spark: SparkSession, folder: str, most: int = 3) -> DataFrame:
+    """Payments under an unknown id that settle several open bookings in one sum."""
+    legs, records = _legs(spark, folder), _records(spark, folder)
+    return corrections.combined_settlements(matching.booked_and_settled(legs, records), legs, most)
+
+
+def account_at_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """What each account held when the bank settled a booking on it, to find payments that it could not cover."""
+    return corrections.account_at_settlement(_legs(spark, folder), _records(spark, folder))
+
+
 def breaks_from_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Breaks whose id also stands on rejected rows, so that bad data is mended before the bank is chased."""
     return followup.breaks_from_rejects(
