@@ -13,6 +13,7 @@ Counts for the order come from a sketch of fixed size over all documents. It dec
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -122,10 +123,18 @@ def _with_groups(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 
 def _by_one(entries: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs of each set with one set of another group that shares a first shingle: the one it shares most with."""
-    columns = [c for c in _renamed(entries).columns if c != "shingle"]
-    hubs = _renamed(entries).groupBy("shingle").agg(F.min_by(F.struct(*columns), F.xxhash64("other_node", F.lit(turn))).alias("hub"))
-    paired = entries.join(hubs, "shingle").select("*", "hub.*").where((F.col("other_group") != F.col("group")) & _possible(percent))
+    """Pairs of each set with one set of another group that shares a first shingle: the one it shares most with.
+
+    Sets of a shingle are dealt by size, as only those of like size can be similar. Each turn cuts the sizes at other points.
+    """
+
+    def like_size(size: str) -> Column:
+        return F.floor(F.log(F.col(size)) / -math.log(min(percent, 99) / 100) + turn / TURNS).alias("sizes")
+
+    others = _renamed(entries)
+    columns = [c for c in others.columns if c != "shingle"]
+    hubs = others.groupBy("shingle", like_size("other_size")).agg(F.min_by(F.struct(*columns), F.xxhash64("other_node", F.lit(turn))).alias("hub"))
+    paired = entries.withColumn("sizes", like_size("size")).join(hubs, ["shingle", "sizes"]).select("*", "hub.*").where((F.col("other_group") != F.col("group")) & _possible(percent))
     counted = paired.groupBy("node", "size", "other_node", "other_size").agg(F.count("*").alias("n"))
     best = counted.groupBy("node", "size").agg(F.max(F.struct("n", "other_node", "other_size")).alias("best"))
     return best.select(F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("best.other_node").alias("b"), F.col("best.other_size").alias("b_size"))
@@ -189,13 +198,20 @@ class Block:
                 self.shared[at] += np.bincount(owners[found], minlength=self.shared.shape[1]).astype(np.int32)
 
     def links(self, percent: int) -> Iterator[tuple[int, int]]:
-        """Similar sets of different groups; of several in one group, one."""
+        """Similar sets of different groups: as many links as it takes to connect these groups."""
         (rows, columns), names = self.sets, list(self.sets[1])
-        groups, sizes = (np.array([own[i] for own in columns.values()], np.int64) for i in (1, 2))
-        for node, (at, group, size) in rows.items():
-            alike = np.flatnonzero(((100 + percent) * self.shared[at].astype(np.int64) >= percent * (size + sizes)) & (groups != group))
-            for first in np.unique(groups[alike], return_index=True)[1]:
-                yield node, names[alike[first]]
+        sizes = np.array([size for _, _, size in columns.values()], np.int64)
+        known, label = np.unique([group for own in self.sets for _, group, _ in own.values()], return_inverse=True)
+        of_row, of_column = np.split(label, [len(rows)])
+        joined = np.arange(len(known))
+        for node, (at, _, size) in rows.items():
+            alike = np.flatnonzero((100 + percent) * self.shared[at].astype(np.int64) >= percent * (size + sizes))
+            others, first = np.unique(joined[of_column[alike]], return_index=True)
+            own = joined[of_row[at]]
+            for other, place in zip(others.tolist(), first.tolist(), strict=True):
+                if other != own:
+                    joined[joined == other] = own
+                    yield node, names[alike[place]]
 
 
 def _left_over(entries: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
