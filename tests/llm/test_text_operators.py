@@ -176,8 +176,7 @@ def test_language_model_beats_word_counts(spark):
     kinds = [words(rng, 40).split(), words(rng, 40).split()]
     rows = [(i, " ".join(rng.choices(kinds[i % 2], k=60))) for i in range(200)] + ODD
     docs = spark.createDataFrame(rows, EMPTY)
-    training = docs.where("doc_id < 150")
-    found = score_texts(docs, training).where("doc_id < 94").union(score_texts(docs, training).where("doc_id BETWEEN 150 AND 199")).collect()
+    found = score_texts(docs, F.col("doc_id") < 150).where("doc_id < 94 OR doc_id BETWEEN 150 AND 199").collect()
     counts = Counter(w for i, t in rows if i is not None and i < 150 for w in [*(t or "").encode().lower().split(), None])
     texts = dict(r for r in rows if r[0] != 94)
     for row in (r for r in found if r["doc_id"] not in (90, 91, 92, 93)):
@@ -192,7 +191,7 @@ def test_language_model_learns_from_long_texts(spark):
     kinds = [words(rng, 40).split() for _ in range(2)]
     rows = [(i, " ".join(rng.choices(kinds[i % 2], k=5_200))) for i in range(12)] + [(i, "same text") for i in range(20, 60)]
     docs = spark.createDataFrame(rows, EMPTY)
-    found = score_texts(docs, docs).agg(F.sum("score"), F.sum("base_score")).first()
+    found = score_texts(docs, F.lit(True)).agg(F.sum("score"), F.sum("base_score")).first()
     assert found[0] > 0.9 * found[1]
 
 
@@ -201,5 +200,5 @@ def test_empty_tables(spark):
     assert near_duplicates(none, 3, 2).count() == 0
     assert compare_with_edits(none).count() == 0
     assert find_personal_data(none).count() == 0
-    assert score_texts(none, none).count() == 0
+    assert score_texts(none, F.lit(True)).count() == 0
     assert toxicity(none, none, spark.createDataFrame([], "doc_id int, toxic int")).count() == 0

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.storage import stored
@@ -43,6 +43,7 @@ GROUP_TOKENS = 1_000_000
 WAITING_TOKENS = 5_000_000
 PIECE_TOKENS = 2048
 SCALED_STEPS = 4
+TASKS_PER_CORE = 2
 BLOCK_SYMBOLS = 1 << 14
 COUNTS = "block int, symbols binary, totals binary, shares binary"
 
@@ -91,12 +92,16 @@ class Steps:
         self.active = np.searchsorted(-lengths, -np.arange(lengths[0]))
         self.starts = np.cumsum(self.active) - self.active
         self.last = self.starts[lengths - 1] + np.arange(len(pieces))
-        owners = np.repeat(np.arange(len(pieces)), lengths)
-        step = np.arange(len(owners)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        places = self.starts[step] + owners
-        self.symbols, self.owners = np.empty(len(owners), np.int64), np.empty(len(owners), np.int64)
-        self.symbols[places] = np.concatenate([pieces[i] for i in self.order])
-        self.owners[places] = owners
+        self.symbols = np.empty(lengths.sum(), np.int64)
+        for place, (piece, length) in enumerate(zip(self.order.tolist(), lengths.tolist(), strict=True)):
+            self.symbols[self.starts[:length] + place] = pieces[piece]
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """The sum of each piece's values, in the order of ``order``."""
+        sums = np.zeros(len(self.order))
+        for own, active in self:
+            sums[:active] += values[own]
+        return sums
 
     def __iter__(self) -> Iterator[tuple[slice, int]]:
         """Each step's tokens, and how many pieces go on to it."""
@@ -173,7 +178,7 @@ class Model:
         pieces, texts_of, begin, _, _ = self.pieces(texts, size)
         steps = Steps(pieces)
         scales = self.forward(steps, begin[steps.order])[1]
-        return np.bincount(texts_of[steps.order][steps.owners], np.log10(scales, dtype=np.float64), len(texts))
+        return np.bincount(texts_of[steps.order], steps.totals(np.log10(scales, dtype=np.float64)), len(texts))
 
     def expected(self, texts: list[np.ndarray], size: int = PIECE_TOKENS) -> tuple[np.ndarray, ...]:
         """Expected counts of starts, moves and emissions, and the texts' log-likelihood."""
@@ -263,8 +268,8 @@ def _add_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([data], pa.binary())], names=["block", "counts"])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) -> DataFrame:
-    """Score each row of ``docs`` (doc_id, text) by a model of ``training`` (text).
+def score_texts(docs: DataFrame, is_training: Column, settled: float = 1e-3) -> DataFrame:
+    """Score each row of ``docs`` (doc_id, text) by a model of those rows for which ``is_training`` holds.
 
     Words end at ASCII white space, A-Z count as a-z, and every text ends with an end token. A null text is empty. Returns
     doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score (log10 probability by word counts alone, plus one
@@ -273,8 +278,9 @@ def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) ->
     characters in all, then takes all rows in each round. It ends once a round adds less than ``settled`` to the mean log-likelihood of a token.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    training = training.select(F.col("text").cast("string"))
+    chosen = F.coalesce(is_training, F.lit(False)).alias("is_training")
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), chosen)
+    training = docs.where("is_training").select("text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -316,12 +322,21 @@ def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) ->
     del known
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = vocabulary()
+        own, row = vocabulary(), TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts = [own.emitted(own.numbers(t)).astype(np.int32).tobytes() for t in byte_texts(batch)]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], names=["symbols"])
-
-    encoded = stored(training.mapInArrow(encode, "symbols binary"), "training-symbols")
+            symbols, rare = [], []
+            for text in byte_texts(batch):
+                numbers = own.numbers(text)
+                symbols.append(own.emitted(numbers).astype(np.int32).tobytes())
+                rare.append(~numbers[numbers < 0])
+            rows = pa.array(np.arange(row, row + len(symbols)))
+            row += len(symbols)
+            columns = [rows, batch.column(0), batch.column(2), pa.array(symbols, pa.binary()), pa.array(rare, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "is_training", "symbols", "rare"])
+
+    texts = stored(docs.mapInArrow(encode, "row bigint, doc_id bigint, is_training boolean, symbols binary, rare array<bigint>"), "text-symbols")
+    # Every task of a round sends counts for all its symbols, so there are as many as the cluster keeps busy, however large the corpus.
+    encoded = texts.where("is_training").select("symbols").coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, sums = latest.value, None
@@ -347,36 +362,24 @@ def score_texts(docs: DataFrame, training: DataFrame, settled: float = 1e-3) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, model = vocabulary(), final.value
-        row = TaskContext.get().partitionId() << 40
+        weights = np.concatenate([own.weight, np.zeros(ENDINGS), [end_weight]])
+        shares = np.concatenate([np.zeros(own.symbols), own.sizes, [0.0]])
         for batch in batches:
-            numbers = [own.numbers(t) for t in byte_texts(batch)]
-            emitted = [own.emitted(n) for n in numbers]
-            scores = np.zeros(len(numbers))
+            emitted = [np.frombuffer(text, np.int32) for text in batch.column(2).to_pylist()]
+            scores = np.zeros(len(emitted))
             for places, group in _groups(emitted):
                 scores[places] = model.likelihoods(group)
-            base, found, rare = [], [], []
-            for at, (words_, symbols_) in enumerate(zip(numbers, emitted, strict=True)):
-                frequent_ = words_[words_ >= 0]
-                base.append(own.weight[frequent_].sum() + end_weight)
-                grouped = (symbols_ >= own.symbols) & (symbols_ < own.end)
-                scores[at] -= own.sizes[symbols_[grouped] - own.symbols].sum()
-                found.append(len(frequent_) + (ends > 0))
-                rare.append(~words_[words_ < 0])
             columns = [
-                pa.array(np.arange(row, row + len(numbers))),
-                batch.column(0),
                 pa.array([len(e) for e in emitted], pa.int64()),
-                pa.array(found, pa.int64()),
-                pa.array(base, pa.float64()),
-                pa.array(scores),
-                pa.array(rare, pa.list_(pa.int64())),
+                pa.array([int((e < own.symbols).sum()) + (ends > 0) for e in emitted], pa.int64()),
+                pa.array([weights[e].sum() for e in emitted], pa.float64()),
+                pa.array([score - shares[e].sum() for score, e in zip(scores, emitted, strict=True)], pa.float64()),
             ]
-            row += len(numbers)
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["row", "doc_id", "n_tokens", "n_known", "base", "score"])
 
-    columns = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>"
-    scored = stored(docs.mapInArrow(score, columns), "model-scores")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
+    columns = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double"
+    scored = texts.select("row", "doc_id", "symbols").mapInArrow(score, columns)
+    rare = texts.select("row", F.explode("rare").alias("word")).join(counts, "word")
     more = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("weight"))
     weight = F.coalesce("weight", F.lit(0.0))
     return scored.join(more, "row", "left").select(

@@ -101,7 +101,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a language model; a seventh is held out from training."""
     docs = table(spark, folder, "documents")
-    found = markov.score_texts(docs, docs.where(_remainder(7) != 2))
+    found = markov.score_texts(docs, _remainder(7) != 2)
     return found.withColumn("held_out", _remainder(7) == 2)
 
 
