@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from tests.rows import feed, ledger, pair, record
+from tests.rows import feed, leg, ledger, pair, record
 from tieout.operators import contracts, history, matching
 from tieout.plans import warehouse
 from tieout.schemas import OUTCOME_COLUMNS
@@ -71,3 +73,29 @@ def test_last_closings_equal_the_break_summary(spark, tables):
     closing = {r["break_type"]: (r["closing_count"], r["closing_amount"]) for r in rows if r["day"] == last}
     summary = {r["break_type"]: (r["count"], r["amount"]) for r in warehouse.break_summary(spark, tables("odd")).collect()}
     assert closing == {name: summary[name] for name in closing}
+
+
+def test_rises_equal_trying_every_date(spark):
+    rng = random.Random(8)
+    legs, records, bookings = [], [], {}
+    for i in range(300):
+        day, account = rng.randint(1, 28), rng.choice(["busy", "busy", "calm", "even"])
+        broken = rng.random() < (0.7 if account == "busy" and day > 17 else 0.1) if account != "even" else False
+        legs.append(leg(f"T{i}", "debit", 5.0, account=account, entry_date=dt.date(2026, 1, day)))
+        records += [] if broken else [record(f"T{i}", "5.00")]
+        bookings.setdefault(account, []).append((day, broken))
+    legs, records = contracts.clean_ledger(ledger(spark, legs)), contracts.clean_feed(feed(spark, records))
+    found = {r["account"]: r for r in history.break_rate_rises(matching.booked_and_settled(legs, records), legs).collect()}
+    term = lambda b, n: b * math.log(b / n) if b else 0.0
+    for account, own in bookings.items():
+        best = None
+        for date in sorted({day for day, _ in own}):
+            before, after = [b for day, b in own if day < date], [b for day, b in own if day >= date]
+            if before and sum(after) / len(after) > sum(before) / len(before):
+                score = term(sum(before), len(before)) + term(sum(after), len(after)) - term(sum(before + after), len(own))
+                if best is None or score > best[0] + 1e-12:
+                    best = (score, date)
+        assert (best is None) == (account not in found)
+        if best:
+            assert found[account]["rise_date"].day == best[1] and abs(found[account]["score"] - best[0]) < 1e-9
+    assert found["busy"]["sudden"] and found["busy"]["rise_date"].day in (17, 18, 19) and "even" not in found

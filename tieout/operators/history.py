@@ -1,6 +1,6 @@
-"""How outcomes changed from day to day as legs and records arrived.
+"""How outcomes changed from day to day.
 
-Both reports start from ``matching.daily_outcomes``: one row per transaction id and UTC day on which
+``outcome_history`` and ``break_rollforward`` follow legs and records as they arrived, ``break_rate_rises`` goes by booking dates. The first two start from ``matching.daily_outcomes``: one row per transaction id and UTC day on which
 something arrived for it. That is as much as ever meets in one place, however busy an id is.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.ledger import zero
-from tieout.schemas import BREAK_TYPES, MONEY_TOTAL, OUTCOME_COLUMNS
+from tieout.schemas import BREAK_TYPES, MATCHED, MONEY_TOTAL, OUTCOME_COLUMNS
 
 
 def outcome_history(daily_outcomes: DataFrame) -> DataFrame:
@@ -77,3 +77,43 @@ def break_rollforward(daily_outcomes: DataFrame) -> DataFrame:
         "remeasured_amount",
         "closing_amount",
     )
+
+
+def break_rate_rises(outcomes: DataFrame, legs: DataFrame, sudden_from: float = 10.0) -> DataFrame:
+    """The date from which breaks became more frequent on each account, if they ever did.
+
+    ``outcomes`` come with ``booked_on``. Each date splits an account's bookings in two. Of the dates with a larger share of breaks from then on, the
+    one that splits best has the highest likelihood ratio, its ``score``; from ``sudden_from`` on a rise is ``sudden``. Bookings are summed per account and date
+    first, so a busy account has no more rows than days.
+    """
+    booked = outcomes.select("txn_id", "booked_on", (F.col("status") != MATCHED).cast("bigint").alias("broken"))
+    daily = (
+        legs.select("txn_id", "account").distinct().join(booked, "txn_id")
+        .groupBy("account", "booked_on").agg(F.count("*").alias("bookings"), F.sum("broken").alias("broken"))
+    )
+    account = Window.partitionBy("account")
+    earlier = account.orderBy("booked_on").rowsBetween(Window.unboundedPreceding, -1)
+    split = daily.select(
+        "account",
+        "booked_on",
+        F.sum("bookings").over(earlier).alias("n1"),
+        F.sum("broken").over(earlier).alias("b1"),
+        F.sum("bookings").over(account).alias("n"),
+        F.sum("broken").over(account).alias("b"),
+    ).select("*", (F.col("n") - F.col("n1")).alias("n2"), (F.col("b") - F.col("b1")).alias("b2"))
+
+    def weight(broken: str, bookings: str):
+        return F.when(F.col(broken) > 0, F.col(broken) * F.log(F.col(broken) / F.col(bookings))).otherwise(F.lit(0.0))
+
+    rises = split.where("n1 > 0 AND b2 * n1 > b1 * n2").select(
+        "account",
+        F.col("booked_on").alias("rise_date"),
+        (F.col("b1") / F.col("n1")).alias("rate_before"),
+        (F.col("b2") / F.col("n2")).alias("rate_after"),
+        (weight("b1", "n1") + weight("b2", "n2") - weight("b", "n")).alias("score"),
+    )
+    # The smallest of these has the highest score, on ties the earliest date.
+    best = F.min(F.struct((-F.col("score")).alias("order"), "rise_date", "rate_before", "rate_after", "score")).alias("best")
+    return rises.groupBy("account").agg(best).select(
+        "account", "best.rise_date", "best.rate_before", "best.rate_after", "best.score", (F.col("best.score") >= sudden_from).alias("sudden")
+    )

@@ -280,6 +280,12 @@ def break_rollforward(spark: SparkSession, folder: str) -> DataFrame:
     return history.break_rollforward(matching.daily_outcomes(_legs(spark, folder), _records(spark, folder)))
 
 
+def break_rate_rises(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts on which breaks became more frequent, and since when, to look for the cause there."""
+    legs = _legs(spark, folder)
+    return history.break_rate_rises(matching.booked_and_settled(legs, _records(spark, folder)), legs)
+
+
 def breaks_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the break detail file in reporting order and return its lines."""
     path = f"{job_dir(spark, 'breaks_csv', folder)}/breaks.csv"
