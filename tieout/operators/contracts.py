@@ -78,6 +78,11 @@ def _all_hold(rules: list[tuple[str, Column]]) -> Column:
     return reduce(lambda a, b: a & b, [holds for _, holds in rules])
 
 
+def is_valid_leg() -> Column:
+    """Whether a ledger row breaks no leg rule; never NULL."""
+    return ~_any_broken(ledger_violations())
+
+
 def ledger_rejects(ledger: DataFrame) -> DataFrame:
     """Every ledger row breaking a leg rule, with all rules it breaks."""
     rules = ledger_violations()

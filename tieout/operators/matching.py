@@ -219,6 +219,23 @@ def booked_and_settled(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE)
     return outcomes_from_state(state, tolerance, keep=("booked_on", "settled_on"))
 
 
+def posted_and_received(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE) -> DataFrame:
+    """Outcomes led by ``posted_at`` and ``received_at``.
+
+    The first is the earliest arrival of an id's debit legs, or of all its legs if none is a debit; the second
+    that of its settled records.
+    """
+    posted, received = F.col("posted_at").alias("leg_posted"), F.when(F.col("status") == SETTLED, F.col("received_at")).alias("money_received")
+    debit_posted = F.when(F.col("side") == DEBIT, F.col("posted_at")).alias("debit_posted")
+    facts = _leg_facts(legs, posted, debit_posted).unionByName(_record_facts(records, received), allowMissingColumns=True)
+    state = facts.groupBy("txn_id").agg(
+        *_state_aggregates(),
+        F.coalesce(F.min("debit_posted"), F.min("leg_posted")).alias("posted_at"),
+        F.min("money_received").alias("received_at"),
+    )
+    return outcomes_from_state(state, tolerance, keep=("posted_at", "received_at"))
+
+
 def daily_outcomes(legs: DataFrame, records: DataFrame, tolerance=TOLERANCE) -> DataFrame:
     """Each id's outcome at the end of every UTC ``day`` on which a leg or record arrived for it.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import utc_day
-from tieout.operators import contracts, corrections, followup, gate, history, ledger, matching, reporting, synth
+from tieout.operators import audit, contracts, corrections, delays, followup, gate, history, ledger, matching, reporting, synth
 from tieout.operators.ordering import with_positions
 from tieout.plans import incremental, jobs
 from tieout.schemas import OUTCOME_COLUMNS, TOLERANCE
@@ -286,6 +286,24 @@ def break_rate_rises(spark: SparkSession, folder: str) -> DataFrame:
     return history.break_rate_rises(matching.booked_and_settled(legs, _records(spark, folder)), legs)
 
 
+def settlement_delay_percentiles(spark: SparkSession, folder: str, periods: DataFrame | None = None) -> DataFrame:
+    """Store a summary of each day's settlement delays; the delays of most transactions per period, from the summaries alone."""
+    waited = delays.settlement_delays(matching.posted_and_received(_legs(spark, folder), _records(spark, folder)))
+    path = f"{job_dir(spark, 'settlement_delays', folder)}/days"
+    delays.store_summaries(waited, path)
+    return delays.delay_percentiles(spark.read.schema(delays.SUMMARY).parquet(path), periods)
+
+
+def imbalance_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each transaction fails the double-entry checks, so that bookkeepers can correct it."""
+    return audit.imbalance_causes(ledger_in(spark, folder))
+
+
+def circular_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums that moved from account to account and back within a month, to check for sham or reversed bookings."""
+    return audit.circular_bookings(_legs(spark, folder))
+
+
 def breaks_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the break detail file in reporting order and return its lines."""
     path = f"{job_dir(spark, 'breaks_csv', folder)}/breaks.csv"
