@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import utc_day
-from tieout.operators import audit, contracts, corrections, delays, followup, gate, history, ledger, matching, reporting, synth
+from tieout.operators import assignment, audit, contracts, corrections, delays, followup, gate, history, ledger, matching, reporting, synth
 from tieout.operators.ordering import with_positions
 from tieout.plans import incremental, jobs
 from tieout.schemas import OUTCOME_COLUMNS, TOLERANCE
@@ -286,6 +286,11 @@ def break_rate_rises(spark: SparkSession, folder: str) -> DataFrame:
     return history.break_rate_rises(matching.booked_and_settled(legs, _records(spark, folder)), legs)
 
 
+def one_to_one_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown settlements assigned to open bookings, so that all proposals can be accepted at once."""
+    return assignment.one_to_one_matches(matching.booked_and_settled(_legs(spark, folder), _records(spark, folder)))
+
+
 def settlement_delay_percentiles(spark: SparkSession, folder: str, periods: DataFrame | None = None) -> DataFrame:
     """Store a summary of each day's settlement delays; the delays of most transactions per period, from the summaries alone."""
     waited = delays.settlement_delays(matching.posted_and_received(_legs(spark, folder), _records(spark, folder)))
