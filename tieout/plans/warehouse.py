@@ -291,6 +291,11 @@ def one_to_one_matches(spark: SparkSession, folder: str) -> DataFrame:
     return assignment.one_to_one_matches(matching.booked_and_settled(_legs(spark, folder), _records(spark, folder)))
 
 
+def mended_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each break before and after mending what the bank re-sent, split or misquoted: the money truly at risk."""
+    return corrections.mended_reconciliation(_legs(spark, folder), _records(spark, folder))
+
+
 def settlement_delay_percentiles(spark: SparkSession, folder: str, periods: DataFrame | None = None) -> DataFrame:
     """Store a summary of each day's settlement delays; the delays of most transactions per period, from the summaries alone."""
     waited = delays.settlement_delays(matching.posted_and_received(_legs(spark, folder), _records(spark, folder)))
