@@ -34,6 +34,10 @@ from tieout.llm.words import WordHashes, byte_texts, window_hashes
 CELL_BITS = 24
 BLOCK_BITS = 20
 FRAGMENTS = 8
+#: A cell's level is this many times the logarithm (base 2) of its count.
+LEVELS = 4
+#: Shingles whose cell counts two to this power count as frequent.
+FREQUENT_BITS = 20
 TURNS = 2
 BLOCK_SETS = 1_000
 
@@ -61,7 +65,7 @@ def shared_sketch(texts: DataFrame, size: int) -> Broadcast[np.ndarray]:
         for batch in batches:
             for part in batch.column(batch.schema.get_field_index("cells")):
                 total += np.frombuffer(zstandard.decompress(part.as_py()), np.uint8)
-        levels = np.minimum(4 * np.log2(total + 1), 127).astype(np.uint8)
+        levels = np.minimum(LEVELS * np.log2(total + 1), 127).astype(np.uint8)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([levels.tobytes()])], names=["block", "cells"])
 
     kind = "block int, cells binary"
@@ -267,13 +271,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 def _groups(docs: DataFrame, sets: DataFrame, sketch: Broadcast[np.ndarray], size: int, percent: int) -> DataFrame:
     """node and component of all sets that similar pairs connect, but for the first of each group."""
     every = sets.select("node", "size", F.posexplode("first").alias("place", "shingle"))
-    several = every.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle")
+    # Frequent shingles stay unseen, dealt by set: looking for a second set must not bring all of theirs together.
+    is_frequent = F.shiftright("shingle", 56) >= LEVELS * FREQUENT_BITS
+    same_shingle = Window.partitionBy("shingle", F.when(is_frequent, F.col("node")).otherwise(0))
+    in_several = is_frequent | (F.min("node").over(same_shingle) < F.max("node").over(same_shingle))
     before = F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1
-    entries = stored(every.join(several, "shingle").distinct().withColumn("before", before), "shared-shingles")
+    entries = stored(every.withColumn("several", in_several).where("several").drop("several").distinct().withColumn("before", before), "shared-shingles")
 
-    wanted = entries.select("node").distinct().join(sets.select("node", "doc_id"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    same = docs["doc_id"].eqNullSafe(F.col("wanted_id"))
-    chosen = docs.join(wanted.select(F.col("doc_id").alias("wanted_id"), "node"), same).select("node", "text")
+    wanted = entries.select("node").distinct().join(sets.select("node", "doc_id"), "node").groupBy("node").agg(F.min("doc_id").alias("wanted_id"))
+    # Once stored, the table's size is known, and Spark moves the texts only if it is too large to send around.
+    wanted = stored(wanted, "wanted-sets")
+    chosen = docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("wanted_id"))).select("node", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -293,7 +301,11 @@ def _groups(docs: DataFrame, sets: DataFrame, sketch: Broadcast[np.ndarray], siz
                 names=["node", "fragment", "places"],
             )
 
-    fragments = stored(chosen.mapInArrow(cut, "node bigint, fragment int, places array<bigint>").dropDuplicates(["node", "fragment"]), "fragments")
+    fragments = chosen.mapInArrow(cut, "node bigint, fragment int, places array<bigint>")
+    # Only a repeated doc_id can bring a set in twice; without any, the sets needn't move.
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        fragments = fragments.dropDuplicates(["node", "fragment"])
+    fragments = stored(fragments, "fragments")
     groups = None
     for turn in range(TURNS + 1):
         left = stored(_with_groups(entries, groups), "groups-left")
