@@ -31,7 +31,7 @@ _MARKED = bytes.maketrans(ENDS, END * len(ENDS))
 CHUNK_BYTES = 2_000_000
 TABLE_BITS = 27
 BLOCK_BITS = 20
-MAX_PAIRS = 2_000_000
+MAX_PAIRS = 1_000_000
 SALTS = 64
 RELATION = "places binary, phrases binary"
 UNKNOWN = "und"
@@ -128,8 +128,9 @@ def joined_id(head: np.ndarray, rest: np.ndarray) -> np.ndarray:
 
 
 def _relation(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for places, phrases in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-        yield np.frombuffer(places, np.int32), np.frombuffer(phrases, np.uint64)
+    # Read in place: a batch of long relations is too large to copy.
+    for places, phrases in zip(*batch.columns, strict=True):
+        yield np.frombuffer(places.as_buffer(), np.int32), np.frombuffer(phrases.as_buffer(), np.uint64)
 
 
 def _relation_batch(places: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
