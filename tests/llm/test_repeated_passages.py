@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
+import numpy as np
 import pytest
 
+from tieout.llm import repeated_passages
 from tieout.llm.repeated_passages import remove_repeats
 
 
@@ -49,3 +52,11 @@ def test_null_and_repeated_ids(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_small_parts_of_the_sketch_are_counted_together():
+    parts = [np.array([i, 7], "<u4").tobytes() for i in range(500)]
+    with mock.patch.object(repeated_passages.np, "bincount", wraps=np.bincount) as counted:
+        counts = repeated_passages._counted_to_two(parts)
+    assert counted.call_count == 1
+    assert counts[:9].tolist() == [1] * 7 + [2, 1] and counts.sum() == 501

@@ -14,7 +14,8 @@ is sent back to that one document. So no group of copies meets in one task.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,22 @@ def _cells(phrases: np.ndarray, cells: int) -> list[np.ndarray]:
     ]
 
 
+def _counted_to_two(parts: Iterable[bytes]) -> np.ndarray:
+    """How often each cell of a block occurs in ``parts``, two standing for more.
+
+    Going over a block costs the same for one cell as for a million, so small parts wait for each other.
+    """
+    counts, waiting, size = np.zeros(BLOCK_CELLS, np.int64), [], 0
+    for part in chain(parts, [None]):
+        if part is not None:
+            waiting.append(part)
+            size += len(part)
+        if part is None or size >= 4 * BLOCK_CELLS:
+            added = np.bincount(np.frombuffer(b"".join(waiting), "<u4"), minlength=BLOCK_CELLS)
+            counts, waiting, size = np.minimum(counts + added, 2), [], 0
+    return counts
+
+
 def _sketch(docs: DataFrame, size: int, cells: int) -> dict[int, bytes]:
     """For each block of the merged sketch, a bit for every cell counted twice or more."""
 
@@ -72,11 +89,7 @@ def _sketch(docs: DataFrame, size: int, cells: int) -> dict[int, bytes]:
             )
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BLOCK_CELLS, dtype=np.uint8)
-        for batch in batches:
-            for part in batch.column(batch.schema.get_field_index("cells")).to_pylist():
-                added = np.bincount(np.frombuffer(part, "<u4"), minlength=BLOCK_CELLS)
-                counts = np.minimum(counts + added, 2).astype(np.uint8)
+        counts = _counted_to_two(part for b in batches for part in b.column(b.schema.get_field_index("cells")).to_pylist())
         bits = np.packbits(counts == 2, bitorder="little").tobytes()
         yield pa.RecordBatch.from_arrays(
             [pa.array([key[0].as_py()], pa.int64()), pa.array([bits], pa.binary())], names=["block", "bits"]
@@ -108,10 +121,12 @@ def remove_repeats(docs: DataFrame, size: int = 20, sketch_cells: int | None = N
 
     def estimated_repeated(words: np.ndarray, seen: np.ndarray) -> np.ndarray:
         phrases = _phrases(words, size)
-        repeated = np.ones(len(phrases), dtype=bool)
-        for cells in _cells(phrases, sketch_cells):
+        # Neighbouring windows mostly share their phrase, so each run of one is looked up once.
+        starts = np.flatnonzero(np.diff(phrases, prepend=~phrases[:1]) != 0)
+        repeated = np.ones(len(starts), dtype=bool)
+        for cells in _cells(phrases[starts], sketch_cells):
             repeated &= (seen[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
-        return repeated
+        return np.repeat(repeated, np.diff(starts, append=len(phrases)))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), np.frombuffer(sketch.value, np.uint8)
