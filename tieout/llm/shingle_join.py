@@ -5,8 +5,8 @@ so only documents that do are candidates. The order is cut into fragments: each
 a pair shares there, and a pair's sum decides. No task ever holds two whole long texts.
 
 Only groups are wanted, not all pairs. Where many documents share a first shingle, each is first compared with one of them, a few
-times over. Pairs that are in one group by then need no comparing. All others are compared, in blocks of bounded size, so no link between
-groups is lost.
+times over. Pairs that are in one group by then need no comparing. All others are compared by short prints, in blocks of bounded size. Prints
+never tell similar sets apart, and whatever pairs they let through are counted exactly, so no link between groups is lost.
 
 Counts for the order come from a sketch of fixed size over all documents. It decides how many candidates there are, never the result.
 """
@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from tieout.llm.components import components
 from tieout.llm.storage import stored
-from tieout.llm.words import WordHashes, byte_texts, window_hashes
+from tieout.llm.words import WordHashes, byte_texts, mixed, window_hashes
 
 CELL_BITS = 24
 BLOCK_BITS = 20
@@ -86,11 +86,44 @@ def set_name(places: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(places.tobytes()) - (1 << 63)
 
 
+def print_of(places: np.ndarray) -> bytes:
+    """Bits of a set, at least two a shingle: one is set if an odd number of shingles falls on it.
+
+    Two sets differ in at least as many shingles as their prints in bits.
+    """
+    bits = max(64, 1 << (2 * len(places)).bit_length())
+    fallen = np.bincount((mixed(places.view(np.uint64)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(fallen.astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def folded(prints: np.ndarray, words: int) -> np.ndarray:
+    """Prints, one a row, as if they had been made with fewer bits: ``words`` times 64."""
+    return np.bitwise_xor.reduce(prints.reshape(len(prints), -1, words), axis=1)
+
+
 def first_places(count: int, percent: int) -> int:
     """Among how many of its first shingles a set must share one with any similar set."""
     return count + percent * count // -100 + 1 if count else 0
 
 
+def _near(pairs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can be similar by their prints; few enough, mostly, that the sets themselves needn't move to them."""
+    both = pairs.join(prints.select(F.col("node").alias("a"), "print"), "a").join(prints.select(F.col("node").alias("b"), F.col("print").alias("other")), "b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = []
+            for sides in zip(batch.column(4).to_pylist(), batch.column(5).to_pylist(), strict=True):
+                words = min(map(len, sides)) // 8
+                one, other = (folded(np.frombuffer(side, np.uint64)[None], words) for side in sides)
+                bits.append(int(np.bitwise_count(one ^ other).sum(dtype=np.int64)))
+            size = batch.column(1).to_numpy() + batch.column(3).to_numpy()
+            possible = (100 + percent) * np.array(bits, np.int64) <= (100 - percent) * size
+            yield batch.select(range(4)).filter(pa.array(possible))
+
+    return both.select("a", "a_size", "b", "b_size", "print", "other").mapInArrow(compare, "a bigint, a_size bigint, b bigint, b_size bigint")
+
+
 def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, a_size, b, b_size) that are similar: shared shingles are counted by fragment and summed."""
     other = fragments.select(F.col("node").alias("b"), "fragment", F.col("places").alias("other"))
@@ -165,76 +198,77 @@ def _blocks(entries: DataFrame) -> DataFrame:
     return rows.union(columns)
 
 
-def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Rows whose last column, a list, becomes an array."""
-    for batch in batches:
-        ends, values = batch.columns[-1].offsets.to_numpy(), batch.columns[-1].values.to_numpy()
-        for at, row in enumerate(zip(*[c.to_pylist() for c in batch.columns[:-1]], strict=True)):
-            yield *row, values[ends[at] : ends[at + 1]]
-
-
 class Block:
-    """Shared shingles of a block's rows and columns, summed over the fragments."""
-
-    def __init__(self):
-        self.sets: tuple[dict, dict] = {}, {}
-        self.shared = np.zeros((0, 0), np.int32)
-
-    def _places(self, side: int, parts: list[tuple]) -> np.ndarray:
-        """Numbers of the sets in ``parts``; new ones are added."""
-        own = self.sets[side]
-        return np.array([own.setdefault(node, (len(own), group, size))[0] for node, group, size, _ in parts], np.int64)
-
-    def add(self, rows: list[tuple], columns: list[tuple]) -> None:
-        """Count one fragment. Each part is (node, group, size, places)."""
-        at_rows, at_columns = self._places(0, rows), self._places(1, columns)
-        grown = [(0, len(own) - had) for own, had in zip(self.sets, self.shared.shape, strict=True)]
-        self.shared = np.pad(self.shared, grown)
-        if rows and columns:
-            places = np.concatenate([part[-1] for part in columns])
-            owners = np.repeat(at_columns, [len(part[-1]) for part in columns])
-            order = np.argsort(places, kind="stable")
-            places, owners = places[order], owners[order]
-            for at, part in zip(at_rows, rows, strict=True):
-                low, high = np.searchsorted(places, part[-1]), np.searchsorted(places, part[-1], "right")
-                counts = high - low
-                found = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                self.shared[at] += np.bincount(owners[found], minlength=self.shared.shape[1]).astype(np.int32)
-
-    def links(self, percent: int) -> Iterator[tuple[int, int]]:
-        """Similar sets of different groups: as many links as it takes to connect these groups."""
-        (rows, columns), names = self.sets, list(self.sets[1])
-        sizes = np.array([size for _, _, size in columns.values()], np.int64)
-        known, label = np.unique([group for own in self.sets for _, group, _ in own.values()], return_inverse=True)
-        of_row, of_column = np.split(label, [len(rows)])
-        joined = np.arange(len(known))
-        for node, (at, _, size) in rows.items():
-            alike = np.flatnonzero((100 + percent) * self.shared[at].astype(np.int64) >= percent * (size + sizes))
-            others, first = np.unique(joined[of_column[alike]], return_index=True)
-            own = joined[of_row[at]]
-            for other, place in zip(others.tolist(), first.tolist(), strict=True):
-                if other != own:
-                    joined[joined == other] = own
-                    yield node, names[alike[place]]
-
-
-def _left_over(entries: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the sets of different groups that are similar, whichever shingle they share."""
+    """Prints of the sets that may be similar to a row of a block, by length; longer ones are folded to compare them with shorter."""
+
+    def __init__(self, columns: list[tuple]):
+        by_length: dict[int, list[tuple]] = {}
+        for column in columns:
+            by_length.setdefault(len(column[-1]), []).append(column)
+        self.parts = {}
+        for length, own in by_length.items():
+            own.sort(key=itemgetter(2))
+            nodes, groups, sizes = (np.array([column[i] for column in own], np.int64) for i in range(3))
+            self.parts[length] = nodes, groups, sizes, {length: np.frombuffer(b"".join(c[-1] for c in own), np.uint64).reshape(len(own), -1)}
+
+    def alike(self, group: int, size: int, own_print: bytes, percent: int) -> np.ndarray:
+        """Differing bits, node, group and size of all sets of other groups that can be similar to one set."""
+        found = [np.zeros((4, 0), np.int64)]
+        for length, (nodes, groups, sizes, prints) in self.parts.items():
+            low, high = np.searchsorted(sizes, -(-percent * size // 100)), np.searchsorted(sizes, 100 * size // max(percent, 1), "right")
+            if low == high:
+                continue
+            common = min(length, len(own_print))
+            if common not in prints:
+                prints[common] = folded(prints[length], common // 8)
+            own = folded(np.frombuffer(own_print, np.uint64)[None], common // 8)
+            bits = np.bitwise_count(prints[common][low:high] ^ own).sum(axis=1, dtype=np.int64)
+            near = np.flatnonzero(((100 + percent) * bits <= (100 - percent) * (size + sizes[low:high])) & (groups[low:high] != group)) + low
+            found.append(np.stack([bits[near - low], nodes[near], groups[near], sizes[near]]))
+        return np.concatenate(found, axis=1)
+
+
+def _nearest(found: np.ndarray, group: int, joined: dict[int, int]) -> np.ndarray:
+    """Of the sets found for one, the nearest of each group that ``joined`` doesn't yet connect with its own."""
+
+    def root(of: int) -> int:
+        while of in joined:
+            of = joined[of]
+        return of
+
+    found = found[:, np.argsort(found[0], kind="stable")]
+    kept = []
+    for at in np.sort(np.unique(found[2], return_index=True)[1]).tolist():
+        own, other = root(group), root(int(found[2, at]))
+        if own != other:
+            joined[max(own, other)] = min(own, other)
+            kept.append(at)
+    return found[:, kept]
+
+
+def _left_over(entries: DataFrame, prints: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs of sets of different groups that can be similar by their prints, whichever shingle they share.
+
+    With ``nearest`` only as many of a block as it takes to connect its groups.
+    """
     keys = ["main", "row", "column"]
-    parts = _blocks(entries).join(fragments, "node").select(*keys, "fragment", "is_row", "node", "group", "size", "places")
+    parts = _blocks(entries).join(prints, "node").select(*keys, "is_row", "node", "group", "size", "print")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, fragments_of in groupby(_arrays(batches), itemgetter(0, 1, 2)):
-            block = Block()
-            for _, own in groupby(fragments_of, itemgetter(3)):
-                sides: tuple[list, list] = [], []
-                for part in own:
-                    sides[not part[4]].append(part[5:])
-                block.add(*sides)
-            found = list(block.links(percent))
-            yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
-
-    return parts.repartition(*keys).sortWithinPartitions(*keys, "fragment").mapInArrow(compare, "a bigint, b bigint")
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
+        for _, members in groupby(rows, itemgetter(0, 1, 2)):
+            sides = {is_row: [m[4:] for m in own] for is_row, own in groupby(members, itemgetter(3))}
+            block, joined = Block(sides.get(False, [])), {}
+            for node, group, size, own_print in sides.get(True, []):
+                found = block.alike(group, size, own_print, percent)
+                if nearest:
+                    found = _nearest(found, group, joined)
+                if found.shape[1]:
+                    own = [pa.array(np.full(found.shape[1], value, np.int64)) for value in (node, size)]
+                    yield pa.RecordBatch.from_arrays([*own, pa.array(found[1]), pa.array(found[3])], names=["a", "a_size", "b", "b_size"])
+
+    pairs = parts.repartition(*keys).sortWithinPartitions(*keys, "is_row").mapInArrow(compare, "a bigint, a_size bigint, b bigint, b_size bigint")
+    return pairs.distinct()
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -256,10 +290,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 pa.array(map(set_name, sets), pa.int64()),
                 pa.array(map(len, sets), pa.int64()),
                 pa.array([s[: first_places(len(s), percent)] for s in sets], pa.list_(pa.int64())),
+                pa.array(map(print_of, sets), pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "node", "size", "first"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "node", "size", "first", "print"])
 
-    sets = stored(docs.mapInArrow(begin, "doc_id bigint, node bigint, size bigint, first array<bigint>"), "first-shingles")
+    sets = stored(docs.mapInArrow(begin, "doc_id bigint, node bigint, size bigint, first array<bigint>, print binary"), "first-shingles")
     names = sets.select("doc_id", "node", "size").join(_groups(docs, sets, sketch, size, percent), "node", "left")
     names = names.select("doc_id", "size", F.coalesce("component", "node").alias("group"))
     smallest = names.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
@@ -278,7 +313,7 @@ def _groups(docs: DataFrame, sets: DataFrame, sketch: Broadcast[np.ndarray], siz
     before = F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1
     entries = stored(every.withColumn("several", in_several).where("several").drop("several").distinct().withColumn("before", before), "shared-shingles")
 
-    wanted = entries.select("node").distinct().join(sets.select("node", "doc_id"), "node").groupBy("node").agg(F.min("doc_id").alias("wanted_id"))
+    wanted = entries.select("node").distinct().join(sets.select("node", "doc_id", "print"), "node").groupBy("node").agg(F.min("doc_id").alias("wanted_id"), F.max("print").alias("print"))
     # Once stored, the table's size is known, and Spark moves the texts only if it is too large to send around.
     wanted = stored(wanted, "wanted-sets")
     chosen = docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("wanted_id"))).select("node", "text")
@@ -306,11 +341,20 @@ def _groups(docs: DataFrame, sets: DataFrame, sketch: Broadcast[np.ndarray], siz
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         fragments = fragments.dropDuplicates(["node", "fragment"])
     fragments = stored(fragments, "fragments")
+    prints = wanted.select("node", "print")
     groups = None
-    for turn in range(TURNS + 1):
+    for turn in range(TURNS + 2):
         left = stored(_with_groups(entries, groups), "groups-left")
-        links = _linked(_by_one(left, turn, percent), fragments, percent) if turn < TURNS else _left_over(left, fragments, percent)
-        if groups is not None:
-            links = links.union(groups)
-        groups = components(stored(links, "links"))
+        if groups is not None and left.isEmpty():
+            break
+        if turn < TURNS:
+            pairs = _near(_by_one(left, turn, percent), prints, percent)
+        else:
+            # The nearest sets connect most groups. Only what is apart after that needs all its pairs compared.
+            pairs = _left_over(left, prints, percent, nearest=turn == TURNS)
+        links = stored(_linked(stored(pairs, "pairs"), fragments, percent), "links")
+        if groups is None:
+            groups = components(links)
+        elif not links.isEmpty():
+            groups = components(links.union(groups))
     return groups
