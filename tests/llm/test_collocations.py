@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
-from tieout.llm.collocations import collocations
+import numpy as np
+import pyarrow as pa
+
+from tieout.llm.collocations import collocations, next_to, relation_rows
 
 
 def counted(rows, least, top):
@@ -40,3 +43,17 @@ def test_phrases_against_all_counts(spark):
     for least, top in ((5, 2000), (40, 3)):
         assert sorted(map(tuple, collocations(docs, least, top=top).collect())) == counted(rows, least, top)
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_long_texts_become_short_rows_that_lose_no_neighbours():
+    rng = np.random.default_rng(1)
+    first = np.flatnonzero(rng.random(50_000) < 0.8)
+    second = np.arange(first[-1] + 1, first[-1] + 500)
+    texts = [(places, rng.integers(1, 1 << 60, len(places)).astype(np.uint64)) for places in (first, second)]
+    rows = [relation_rows(*text) for text in texts]
+    assert max(map(len, rows[0].column(0).to_pylist())) < 4 * 200 and rows[1].num_rows == 1
+    want = [(a, b) for places, ids in texts for p, q, a, b in zip(places, places[1:], ids, ids[1:]) if q == p + 1]
+    places, heads, rests = next_to(pa.Table.from_batches(rows).combine_chunks().to_batches()[0])
+    assert list(zip(heads, rests)) == want
+    # Longer phrases begin where two such pairs overlap, never across the two texts.
+    assert np.count_nonzero(np.diff(places) == 1) == sum(int(np.sum((p[1:-1] - p[:-2] == 1) & (p[2:] - p[1:-1] == 1))) for p, _ in texts)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tieout.llm.storage import stored
-from tieout.llm.words import MAX_KEPT, mixed
+from tieout.llm.words import mixed
 
 #: Characters that end a piece of text, and the byte that stands for them: UTF-8 never uses it.
 ENDS, END = b".,;:!?\n\x0b\x0c\r", b"\xff"
@@ -32,6 +32,10 @@ CHUNK_BYTES = 2_000_000
 TABLE_BITS = 27
 BLOCK_BITS = 20
 MAX_PAIRS = 1_000_000
+#: Different words that a task keeps at once: those it counts, and the hashes of each language.
+MAX_WORDS = 400_000
+#: Occurrences in a row of a relation, about. Spark sends 10,000 rows at a time to Python, which should stay small.
+ROW_OCCURRENCES = 64
 SALTS = 64
 RELATION = "places binary, phrases binary"
 UNKNOWN = "und"
@@ -46,12 +50,15 @@ class LanguageWords(dict):
         self[END] = 0
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_KEPT:
+        if len(self) >= MAX_WORDS:
             self.clear()
             self[END] = 0
-        value = self[word] = xxhash.xxh64_intdigest(word, self.seed) or 1
+        value = self[word] = self.hashed(word)
         return value
 
+    def hashed(self, word: bytes) -> int:
+        return xxhash.xxh64_intdigest(word, self.seed) or 1
+
 
 def _sliced(text: bytes) -> Iterator[bytes]:
     """A marked text in slices of about ``CHUNK_BYTES``, cut only where a piece ends."""
@@ -87,15 +94,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[pa.RecordBatch]:
         for lang, found in counts.items():
             found.pop(END, None)
-            hashes = LanguageWords(lang)
-            ids = np.fromiter((hashes[w] for w in found), np.uint64, len(found)).view(np.int64)
+            ids = np.fromiter(map(LanguageWords(lang).hashed, found), np.uint64, len(found)).view(np.int64)
             columns = [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(ids), pa.array(found.values(), pa.int64())], names=["lang", "word", "id", "n"])
         counts.clear()
 
     for lang, words in chunks(batches):
         counts.setdefault(lang, Counter()).update(words)
-        if sum(map(len, counts.values())) > MAX_KEPT:
+        if sum(map(len, counts.values())) > MAX_WORDS:
             yield from rows()
     yield from rows()
 
@@ -127,22 +133,36 @@ def joined_id(head: np.ndarray, rest: np.ndarray) -> np.ndarray:
     return mixed(head * np.uint64(0x5851F42D4C957F2D) + mixed(rest))
 
 
-def _relation(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    # Read in place: a batch of long relations is too large to copy.
-    for places, phrases in zip(*batch.columns, strict=True):
-        yield np.frombuffer(places.as_buffer(), np.int32), np.frombuffer(phrases.as_buffer(), np.uint64)
-
+def relation_rows(places: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
+    """Occurrences in ascending order of place as short rows. A row ends only where the next place has no occurrence."""
+    gaps = np.flatnonzero(np.diff(places) != 1) + 1
+    wanted = np.searchsorted(gaps, np.arange(ROW_OCCURRENCES, len(places), ROW_OCCURRENCES))
+    cuts = np.concatenate([[0], np.unique(gaps[wanted[wanted < len(gaps)]]), [len(places)]])
+    columns = []
+    for values in (places.astype(np.int32), phrases):
+        ends = pa.py_buffer((cuts * values.itemsize).astype(np.int32))
+        columns.append(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, ends, pa.py_buffer(np.ascontiguousarray(values))]))
+    return pa.RecordBatch.from_arrays(columns, names=["places", "phrases"])
 
-def _relation_batch(places: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([places.astype(np.int32).tobytes()], pa.binary()), pa.array([phrases.tobytes()], pa.binary())], names=["places", "phrases"]
-    )
 
+def next_to(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a relation joined with themselves at the next place: places, first and second phrases.
 
-def _next_to(places: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The relation joined with itself at the next place: places, first and second phrases."""
-    both = np.flatnonzero(np.diff(places) == 1)
-    return places[both], phrases[both], phrases[both + 1]
+    Places are numbered anew over all rows, so that those of different texts never follow one another.
+    """
+    if not batch.num_rows:
+        return np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    columns = []
+    for column, kind in zip(batch.columns, (np.int32, np.uint64), strict=True):
+        _, ends, values = column.buffers()
+        ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1] // np.dtype(kind).itemsize
+        columns.append(np.frombuffer(values, kind, ends[-1])[ends[0] :] if ends[-1] else np.zeros(0, kind))
+    places, phrases = columns
+    follows = np.diff(places) == 1
+    last = ends[1:-1] - ends[0] - 1
+    follows[last[(last >= 0) & (last < len(follows))]] = False
+    both = np.flatnonzero(follows)
+    return np.cumsum(2 - follows)[both], phrases[both], phrases[both + 1]
 
 
 def _count_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,14 +179,13 @@ def _count_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return pa.RecordBatch.from_arrays([pa.array(parts[0].view(np.int64)), pa.array(parts[1].view(np.int64)), pa.array(parts[2])], names=["head", "rest", "n"])
 
     for batch in batches:
-        for places, phrases in _relation(batch):
-            _, heads, rests = _next_to(places, phrases)
-            waiting.append([heads, rests, np.ones(len(heads), np.int64)])
-            if sum(len(part[0]) for part in waiting) > MAX_PAIRS:
-                kept = summed()
-                if len(kept[0]) > MAX_PAIRS:
-                    yield rows(kept)
-                    kept = [part[:0] for part in kept]
+        _, heads, rests = next_to(batch)
+        if sum(len(part[0]) for part in waiting) + len(heads) > MAX_PAIRS:
+            kept = summed()
+            if len(kept[0]) > MAX_PAIRS:
+                yield rows(kept)
+                kept = [np.zeros(0, part.dtype) for part in kept]
+        waiting.append([heads, rests, np.ones(len(heads), np.int64)])
     yield rows(summed())
 
 
@@ -196,12 +215,11 @@ def _longer(relation: DataFrame, shorter: DataFrame, least: int) -> tuple[DataFr
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own in _relation(batch):
-                places, heads, rests = _next_to(*own)
-                ids = joined_id(heads, rests)
-                found = _listed(table.value, ids)
-                if found.any():
-                    yield _relation_batch(places[found], ids[found])
+            places, heads, rests = next_to(batch)
+            ids = joined_id(heads, rests)
+            found = _listed(table.value, ids)
+            if found.any():
+                yield relation_rows(places[found], ids[found])
 
     return stored(phrases, "phrases"), stored(relation.mapInArrow(keep, RELATION), "phrase-occurrences")
 
@@ -229,7 +247,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
             own = hashes.setdefault(lang, LanguageWords(lang))
             ids = np.fromiter(map(own.__getitem__, found), np.uint64, len(found))
             places = np.flatnonzero(_listed(table.value, ids) & (ids != 0))
-            yield _relation_batch(places, ids[places])
+            yield relation_rows(places, ids[places])
 
     relation = stored(texts.mapInArrow(occurrences, RELATION), "word-occurrences")
     candidates = None
