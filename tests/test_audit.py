@@ -65,8 +65,10 @@ def test_circles_equal_a_plain_search(spark):
             if len(group) > 1:
                 count = sum(any(x != y for x in c & group for y in d & group) for c, d in own)
                 want.add((month, amount, min(group), tuple(sorted(group)), count))
-    found = audit.circular_bookings(contracts.clean_ledger(ledger(spark, rows))).collect()
-    assert len(found) == len(want) > 3 and {(*r[:3], tuple(r[3]), r[4]) for r in found} == want
+    # Each graph in one task, and all over the cluster.
+    for most_links in (audit.MOST_LINKS, 0):
+        found = audit.circular_bookings(contracts.clean_ledger(ledger(spark, rows)), most_links).collect()
+        assert len(found) == len(want) > 3 and {(*r[:3], tuple(r[3]), r[4]) for r in found} == want
 
 
 def test_a_sum_that_comes_back(spark):
@@ -77,3 +79,11 @@ def test_a_sum_that_comes_back(spark):
     (found,) = audit.circular_bookings(contracts.clean_ledger(ledger(spark, rows))).collect()
     assert tuple(found) == (dt.date(2026, 1, 1), D("50.00"), "A", ["A", "B", "C"], 3)
     assert audit.circular_bookings(contracts.clean_ledger(ledger(spark, rows[:4]))).count() == 0
+
+
+def test_one_graph_searched_at_once():
+    ends = [(txn, account, credited) for txn, source, target in ("1AB", "2BC", "3CA", "4AD", "5EF", "6FE", "7AA") for account, credited in ((source, True), (target, False))]
+    assert sorted(audit.circles(ends)) == [(["A", "B", "C"], 3), (["E", "F"], 2)]
+    # A long chain back to its start, and the same chain left open.
+    chain = [(str(i), str((i + side) % 5_000), side == 0) for i in range(5_000) for side in (0, 1)]
+    assert [(len(accounts), moves) for accounts, moves in audit.circles(chain)] == [(5_000, 5_000)] and audit.circles(chain[2:]) == []

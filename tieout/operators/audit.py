@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,9 @@ from tieout.schemas import CREDIT, DEBIT, MONEY_SUM, TOLERANCE
 from tieout.sources.paths import fresh_dir
 from tieout.sources.tables import write_table
 
+#: Links of a graph that one task may search.
+MOST_LINKS = 2_000
+
 
 def _passes(legs: Column, tolerance: Decimal) -> Column:
     """Whether the ``legs`` among a group's rows would pass both checks of a transaction."""
@@ -103,11 +108,52 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
         turn += 1
 
 
-def circular_bookings(legs: DataFrame) -> DataFrame:
+def circles(ends: Iterable[tuple[str, str, bool]]) -> list[tuple[list[str], int]]:
+    """The groups of accounts that reach each other, each with the number of transactions between them.
+
+    ``ends`` are transaction, account and whether the account is credited.
+    """
+    after, before = defaultdict(set), defaultdict(set)
+    for txn_id, account, credited in ends:
+        u, v = ((account,), (txn_id, None)) if credited else ((txn_id, None), (account,))
+        after[u].add(v)
+        before[v].add(u)
+
+    def walk(start: tuple, links: dict, seen: set) -> list[tuple]:
+        """All nodes newly reached from ``start``, each after those reached through it."""
+        seen.add(start)
+        done, path = [], [(start, iter(links.get(start, ())))]
+        while path:
+            node, rest = path[-1]
+            new = next((other for other in rest if other not in seen), None)
+            if new is None:
+                done.append(path.pop()[0])
+            else:
+                seen.add(new)
+                path.append((new, iter(links.get(new, ()))))
+        return done
+
+    seen, order, found = set(), [], []
+    for node in list(after):
+        if node not in seen:
+            order += walk(node, after, seen)
+    seen = set()
+    for node in reversed(order):
+        if node not in seen:
+            group = set(walk(node, before, seen))
+            accounts = sorted(name[0] for name in group if len(name) == 1)
+            if len(accounts) > 1:
+                moves = sum(len((after[name] | before[name]) & group) > 1 for name in group if len(name) == 2)
+                found.append((accounts, moves))
+    return found
+
+
+def circular_bookings(legs: DataFrame, most_links: int = MOST_LINKS) -> DataFrame:
     """Groups of accounts between which the same sum moved in a circle within one month.
 
     A transaction moves its value from the accounts it credits to those it debits. It is a node of the graph
-    itself, so one with many legs adds a link per leg, not one per pair of accounts.
+    itself, so one with many legs adds a link per leg, not one per pair of accounts. The graph of a month and amount is searched
+    at once if it has at most ``most_links`` links, and otherwise turn by turn over the cluster.
     """
     debit_date = F.when(F.col("side") == DEBIT, F.col("entry_date"))
     moved = (
@@ -116,15 +162,31 @@ def circular_bookings(legs: DataFrame) -> DataFrame:
         .where(F.col("amount") != zero())
         .select("txn_id", F.trunc("booked_on", "month").alias("month"), "amount")
     )
-    ends = legs.select("txn_id", "account", "side").distinct().join(moved, "txn_id")
+    ends = legs.select("txn_id", "account", (F.col("side") == CREDIT).alias("credited")).distinct().join(moved, "txn_id")
+    folder = fresh_dir(legs.sparkSession, "circular-bookings")
+    ends = write_table(ends, f"{folder}/ends")
+    sizes = write_table(ends.groupBy("month", "amount").agg(F.count("*").alias("links")), f"{folder}/sizes")
+    # A circle takes two transactions with two links each.
+    small = ends.join(sizes.where(F.col("links").between(4, most_links)), ["month", "amount"])
+    search = F.udf(circles, "array<struct<accounts: array<string>, transactions: bigint>>")
+    found = (
+        small.groupBy("month", "amount")
+        .agg(F.collect_list(F.struct("txn_id", "account", "credited")).alias("ends"))
+        .select("month", "amount", F.explode(search("ends")).alias("circle"))
+        .select("month", "amount", F.col("circle.accounts")[0].alias("first_account"), "circle.accounts", "circle.transactions")
+    )
+    large = sizes.where(F.col("links") > most_links)
+    return found if large.isEmpty() else found.union(_large_circles(ends.join(large, ["month", "amount"]), folder))
+
 
+def _large_circles(ends: DataFrame, folder: str) -> DataFrame:
     def node(name: str, is_account: bool) -> Column:
         return F.struct("month", "amount", F.lit(is_account).alias("is_account"), F.col(name).alias("name"))
 
     account, transaction = node("account", True), node("txn_id", False)
-    credited = F.col("side") == CREDIT
+    credited = F.col("credited")
     links = ends.select(F.when(credited, account).otherwise(transaction).alias("u"), F.when(credited, transaction).otherwise(account).alias("v"))
-    links = write_table(links, f"{fresh_dir(legs.sparkSession, 'circular-bookings')}/links")
+    links = write_table(links, f"{folder}/links")
     members = strongly_connected(links)
     accounts = (
         members.where("node.is_account")
