@@ -101,7 +101,9 @@ def start_overdue_alerts(
             events = events.union(session.read.schema(EVENTS).parquet(f"{before}/events").select(*EVENTS.fieldNames()))
         newest = batch.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
         newest = max((time for time in (last, newest) if time is not None), default=None)
-        known = events.groupBy("txn_id", "at").agg(F.sum("booked").cast(MONEY_SUM).alias("booked"), F.max("settled").alias("settled"))
+        # Dealt by id once, for the sums, the waits and the new state.
+        known = events.repartition("txn_id").groupBy("txn_id", "at").agg(F.sum("booked").cast(MONEY_SUM).alias("booked"), F.max("settled").alias("settled"))
+        known.persist()
         due = F.col("due") < F.lit(newest).cast("bigint")
         if last is not None:
             due &= F.col("due") >= last
@@ -112,6 +114,7 @@ def start_overdue_alerts(
         alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts/epoch={epoch}")
         now = f"{out_dir}/state/{epoch % 2}"
         known.where(F.col("at") >= F.lit(newest).cast("bigint") - keep).write.mode("overwrite").parquet(f"{now}/events")
+        known.unpersist()
         session.range(1).select(F.lit(newest).cast("bigint").alias("newest")).write.mode("overwrite").parquet(f"{now}/clock")
 
     return start_query(read_landing(spark, landing, ARRIVALS, settings), record, f"{out_dir}/_checkpoint", settings)
