@@ -85,6 +85,14 @@ def test_export_quotes_fields_and_reads_back(spark, scratch_dir):
             assert open(path, encoding="utf-8").readline() == "entry_id,txn_id,date,account,side,amount,currency\n"
 
 
+def test_long_exports_are_cut_into_parts_that_are_complete_files(spark, scratch_dir):
+    lines = spark.range(0, 25, 1, 2).selectExpr("concat(id, ',x') AS value")
+    csv.write_csv_parts(lines, "id,name", f"{scratch_dir}/out", part_lines=5)
+    parts = [open(path, encoding="utf-8").read().splitlines() for path in glob.glob(f"{scratch_dir}/out/part-*")]
+    assert {part[0] for part in parts} == {"id,name"} and max(map(len, parts)) == 6
+    assert sorted(int(row["id"]) for row in csv.read_csv_text(spark, f"{scratch_dir}/out", ["id", "name"]).collect()) == list(range(25))
+
+
 def write_text(path: str, text: str) -> str:
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8", newline="") as handle:
