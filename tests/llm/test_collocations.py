@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from tieout.llm.collocations import collocations, next_to, relation_rows
+from tieout.llm.collocations import collocations, count_prints, frequent_prints, joined_id, next_to, relation_rows
 
 
 def counted(rows, least, top):
@@ -57,3 +57,15 @@ def test_long_texts_become_short_rows_that_lose_no_neighbours():
     assert list(zip(heads, rests)) == want
     # Longer phrases begin where two such pairs overlap, never across the two texts.
     assert np.count_nonzero(np.diff(places) == 1) == sum(int(np.sum((p[1:-1] - p[:-2] == 1) & (p[2:] - p[1:-1] == 1))) for p, _ in texts)
+
+
+def test_rare_phrases_cost_few_bytes_and_frequent_ones_are_found():
+    rng = np.random.default_rng(2)
+    phrases = np.r_[np.tile(np.arange(1, 4), 50), rng.integers(10, 1 << 60, 300_000)].astype(np.uint64)
+    rows = relation_rows(np.arange(len(phrases)), phrases)
+    counted = list(count_prints(iter([rows, rows])))
+    sent = sum(len(prints) for batch in counted for prints in batch.column(1).to_pylist())
+    assert sent < 5 * len(phrases)
+    found = np.concatenate([batch.column(0).to_numpy() for batch in frequent_prints(iter(counted), 98)])
+    want = joined_id(*np.array([[1, 2], [2, 3], [3, 1]], np.uint64).T) & np.uint64((1 << 32) - 1)
+    assert sorted(found.tolist()) == sorted(want.tolist())

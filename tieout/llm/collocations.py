@@ -5,6 +5,9 @@ storage. Joining it with itself at the next place gives every phrase that is a w
 over the corpus, and only occurrences of frequent ones enter the next relation. A phrase is named by its first and its
 last words, both frequent phrases themselves, so the counts that its score needs are those of earlier lengths.
 
+Most phrases are rare. So only short prints of them are sent and counted first, four bytes for each. A phrase is counted by name if its
+print occurs often enough.
+
 Frequent phrases are too many to send to every task. Occurrences are therefore kept by a bit table of fixed size; the
 few infrequent ones that it lets through drop out at the next count.
 """
@@ -13,15 +16,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tieout.llm.bit_tables import bit_table, listed
 from tieout.llm.storage import stored
 from tieout.llm.words import mixed
 
@@ -29,9 +34,10 @@ from tieout.llm.words import mixed
 ENDS, END = b".,;:!?\n\x0b\x0c\r", b"\xff"
 _MARKED = bytes.maketrans(ENDS, END * len(ENDS))
 CHUNK_BYTES = 2_000_000
-TABLE_BITS = 27
-BLOCK_BITS = 20
 MAX_PAIRS = 1_000_000
+#: A print has the low bits of a phrase's id: 12 for its block, which one task counts, and 32 within it.
+PRINT_BITS, BLOCKS = 32, 1 << 12
+MAX_PRINTS = 2_000_000
 #: Different words that a task keeps at once: those it counts, and the hashes of each language.
 MAX_WORDS = 400_000
 #: Occurrences in a row of a relation, about. Spark sends 10,000 rows at a time to Python, which should stay small.
@@ -94,9 +100,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[pa.RecordBatch]:
         for lang, found in counts.items():
             found.pop(END, None)
-            ids = np.fromiter(map(LanguageWords(lang).hashed, found), np.uint64, len(found)).view(np.int64)
             columns = [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(ids), pa.array(found.values(), pa.int64())], names=["lang", "word", "id", "n"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found.values(), pa.int64())], names=["lang", "word", "n"])
         counts.clear()
 
     for lang, words in chunks(batches):
@@ -106,26 +111,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows()
 
 
-def bit_table(ids: DataFrame) -> Broadcast[np.ndarray]:
-    """A table of 2**27 bits (16 MB) with those of all ``id`` values set, built in blocks and sent to every executor."""
-    place = F.col("id").bitwiseAND((1 << TABLE_BITS) - 1)
-    places = ids.select(F.shiftright(place, BLOCK_BITS).alias("block"), place.bitwiseAND((1 << BLOCK_BITS) - 1).alias("bit"))
-
-    def fill(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << BLOCK_BITS, dtype=bool)
-        for batch in batches:
-            bits[batch.column(batch.schema.get_field_index("bit")).to_numpy()] = True
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([np.packbits(bits).tobytes()])], names=["block", "bits"])
-
-    table = np.zeros((1 << (TABLE_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), dtype=np.uint8)
-    for row in places.distinct().groupBy("block").applyInArrow(fill, "block bigint, bits binary").collect():
-        table[row["block"]] = np.frombuffer(row["bits"], np.uint8)
-    return ids.sparkSession.sparkContext.broadcast(table.ravel())
-
-
-def _listed(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    place = (ids & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
-    return (table[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+def _with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counted words with their hashes."""
+    for batch in batches:
+        words = zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True)
+        ids = np.array([LanguageWords(lang).hashed(word) for lang, word in words], np.uint64).view(np.int64)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids)], names=["lang", "word", "n", "id"])
 
 
 def joined_id(head: np.ndarray, rest: np.ndarray) -> np.ndarray:
@@ -165,7 +156,37 @@ def next_to(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.cumsum(2 - follows)[both], phrases[both], phrases[both + 1]
 
 
-def _count_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Prints of all phrases one word longer than those of a relation, in blocks, with their counts."""
+    waiting: list[np.ndarray] = []
+
+    def rows() -> pa.RecordBatch:
+        prints, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
+        waiting.clear()
+        blocks, starts = np.unique(prints >> np.uint64(PRINT_BITS), return_index=True)
+        columns = [[part.tobytes() for part in np.split(values.astype(np.uint32), starts[1:])][: len(blocks)] for values in (prints, counts)]
+        return pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), *[pa.array(c, pa.binary()) for c in columns]], names=["block", "prints", "counts"])
+
+    for batch in batches:
+        _, heads, rests = next_to(batch)
+        if sum(map(len, waiting)) + len(heads) > MAX_PRINTS:
+            yield rows()
+        waiting.append(joined_id(heads, rests) & np.uint64((BLOCKS << PRINT_BITS) - 1))
+    yield rows()
+
+
+def frequent_prints(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Of the rows of ``count_prints``, sorted by block, the prints that occur ``least`` times in all."""
+    rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
+    for _, parts in groupby(rows, itemgetter(0)):
+        _, prints, counts = zip(*parts, strict=True)
+        different, place = np.unique(np.frombuffer(b"".join(prints), np.uint32), return_inverse=True)
+        total = np.bincount(place, np.frombuffer(b"".join(counts), np.uint32))
+        yield pa.RecordBatch.from_arrays([pa.array(different[total >= least].astype(np.int64))], names=["id"])
+
+
+def _count_joined(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases one word longer than those of a relation, if ``table`` lists them."""
     kept = [np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)]
     waiting: list[list[np.ndarray]] = []
 
@@ -180,6 +201,8 @@ def _count_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for batch in batches:
         _, heads, rests = next_to(batch)
+        found = listed(table, joined_id(heads, rests))
+        heads, rests = heads[found], rests[found]
         if sum(len(part[0]) for part in waiting) + len(heads) > MAX_PAIRS:
             kept = summed()
             if len(kept[0]) > MAX_PAIRS:
@@ -191,7 +214,9 @@ def _count_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _longer(relation: DataFrame, shorter: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """The frequent phrases one word longer than those of ``relation``, and the relation of their occurrences."""
-    counts = relation.mapInArrow(_count_joined, "head bigint, rest bigint, n bigint").groupBy("head", "rest").agg(F.sum("n").alias("n"))
+    prints = relation.mapInArrow(count_prints, "block int, prints binary, counts binary").repartition("block").sortWithinPartitions("block")
+    table = bit_table(prints.mapInArrow(lambda batches: frequent_prints(batches, least), "id bigint"))
+    counts = relation.mapInArrow(lambda batches: _count_joined(batches, table.value), "head bigint, rest bigint, n bigint").groupBy("head", "rest").agg(F.sum("n").alias("n"))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,13 +236,12 @@ def _longer(relation: DataFrame, shorter: DataFrame, least: int) -> tuple[DataFr
         "head",
         "rest",
     )
-    table = bit_table(frequent)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, heads, rests = next_to(batch)
             ids = joined_id(heads, rests)
-            found = _listed(table.value, ids)
+            found = listed(table.value, ids)
             if found.any():
                 yield relation_rows(places[found], ids[found])
 
@@ -234,10 +258,10 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     has no words, repeated rows count each time, and an empty table has no phrases. Words are told apart by 64-bit hashes.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("string")).where("text <> ''")
-    counted = texts.mapInArrow(_count_words, "lang string, word string, id bigint, n bigint").groupBy("lang", "word", "id")
+    counted = texts.mapInArrow(_count_words, "lang string, word string, n bigint").groupBy("lang", "word")
     words = stored(counted.agg(F.sum("n").alias("n")), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = words.where(F.col("n") >= least)
+    frequent = stored(words.where(F.col("n") >= least).mapInArrow(_with_ids, "lang string, word string, n bigint, id bigint"), "frequent-words")
     level = frequent.select("id", "lang", F.array("word").alias("words"), "n", F.array("n").alias("firsts"), F.array("n").alias("lasts"))
     table = bit_table(frequent)
 
@@ -246,7 +270,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
         for lang, found in chunks(batches):
             own = hashes.setdefault(lang, LanguageWords(lang))
             ids = np.fromiter(map(own.__getitem__, found), np.uint64, len(found))
-            places = np.flatnonzero(_listed(table.value, ids) & (ids != 0))
+            places = np.flatnonzero(listed(table.value, ids) & (ids != 0))
             yield relation_rows(places, ids[places])
 
     relation = stored(texts.mapInArrow(occurrences, RELATION), "word-occurrences")
