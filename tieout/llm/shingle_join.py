@@ -2,7 +2,7 @@
 
 All shingles have one global order, the rarest first. Two similar sets must share a shingle among the first of each,
 so only documents that do are candidates. The order is cut into fragments: each fragment counts on its own how many shingles
-a pair shares there, and a pair's sum decides. No task ever holds two whole long texts.
+a pair shares there, and a pair's sum decides. No task ever holds two whole long texts. Only sets that are in a candidate pair are cut and moved.
 
 Only groups are wanted, not all pairs. Where many documents share a first shingle, each is first compared with one of them, a few
 times over. Pairs that are in one group by then need no comparing. All others are compared by short prints, in blocks of bounded size. Prints
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tieout.llm.bit_tables import bit_table, is_listed
 from tieout.llm.components import components
 from tieout.llm.storage import stored
 from tieout.llm.words import WordHashes, byte_texts, mixed, window_hashes
@@ -124,6 +125,39 @@ def _near(pairs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "a_size", "b", "b_size", "print", "other").mapInArrow(compare, "a bigint, a_size bigint, b bigint, b_size bigint")
 
 
+def _paired(pairs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sets that occur in ``pairs``, each with a document that has it."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return stored(nodes.join(wanted.select("node", "wanted_id"), "node"), "paired-sets")
+
+
+def _fragments(docs: DataFrame, sets: DataFrame, sketch: Broadcast[np.ndarray], size: int) -> DataFrame:
+    """The shingles of ``sets`` (node, wanted_id) in fragments of the global order. No other document's text is moved."""
+    table = bit_table(sets.select(F.xxhash64("wanted_id").alias("id")))
+    own = docs.where(is_listed(table, F.xxhash64("doc_id")))
+    chosen = own.join(sets, own["doc_id"].eqNullSafe(F.col("wanted_id"))).select("node", "text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            nodes, fragments, parts = [], [], []
+            for node, text in zip(batch.column(0).to_pylist(), byte_texts(batch), strict=True):
+                places = ordered(shingles(text, size, hashes), sketch.value)
+                if set_name(places) == node:
+                    # The hash below the frequency deals all levels of the order evenly among the fragments.
+                    own = places >> 53 & (FRAGMENTS - 1)
+                    for fragment in np.unique(own).tolist():
+                        nodes.append(node)
+                        fragments.append(fragment)
+                        parts.append(places[own == fragment])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(parts, pa.list_(pa.int64()))],
+                names=["node", "fragment", "places"],
+            )
+
+    return chosen.mapInArrow(cut, "node bigint, fragment int, places array<bigint>")
+
+
 def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, a_size, b, b_size) that are similar: shared shingles are counted by fragment and summed."""
     other = fragments.select(F.col("node").alias("b"), "fragment", F.col("places").alias("other"))
@@ -314,33 +348,8 @@ def _groups(docs: DataFrame, sets: DataFrame, sketch: Broadcast[np.ndarray], siz
     entries = stored(every.withColumn("several", in_several).where("several").drop("several").distinct().withColumn("before", before), "shared-shingles")
 
     wanted = entries.select("node").distinct().join(sets.select("node", "doc_id", "print"), "node").groupBy("node").agg(F.min("doc_id").alias("wanted_id"), F.max("print").alias("print"))
-    # Once stored, the table's size is known, and Spark moves the texts only if it is too large to send around.
     wanted = stored(wanted, "wanted-sets")
-    chosen = docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("wanted_id"))).select("node", "text")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            nodes, fragments, parts = [], [], []
-            for node, text in zip(batch.column(0).to_pylist(), byte_texts(batch), strict=True):
-                places = ordered(shingles(text, size, hashes), sketch.value)
-                if set_name(places) == node:
-                    # The hash below the frequency deals all levels of the order evenly among the fragments.
-                    own = places >> 53 & (FRAGMENTS - 1)
-                    for fragment in np.unique(own).tolist():
-                        nodes.append(node)
-                        fragments.append(fragment)
-                        parts.append(places[own == fragment])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(parts, pa.list_(pa.int64()))],
-                names=["node", "fragment", "places"],
-            )
-
-    fragments = chosen.mapInArrow(cut, "node bigint, fragment int, places array<bigint>")
-    # Only a repeated doc_id can bring a set in twice; without any, the sets needn't move.
-    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        fragments = fragments.dropDuplicates(["node", "fragment"])
-    fragments = stored(fragments, "fragments")
+    are_repeated = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     prints = wanted.select("node", "print")
     groups = None
     for turn in range(TURNS + 2):
@@ -352,7 +361,11 @@ def _groups(docs: DataFrame, sets: DataFrame, sketch: Broadcast[np.ndarray], siz
         else:
             # The nearest sets connect most groups. Only what is apart after that needs all its pairs compared.
             pairs = _left_over(left, prints, percent, nearest=turn == TURNS)
-        links = stored(_linked(stored(pairs, "pairs"), fragments, percent), "links")
+        pairs = stored(pairs, "pairs")
+        fragments = _fragments(docs, _paired(pairs, wanted), sketch, size)
+        # Only a repeated doc_id can bring a set in twice; without any, the sets needn't move.
+        fragments = stored(fragments.dropDuplicates(["node", "fragment"]) if are_repeated else fragments, "fragments")
+        links = stored(_linked(pairs, fragments, percent), "links")
         if groups is None:
             groups = components(links)
         elif not links.isEmpty():
