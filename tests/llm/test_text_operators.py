@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tieout.llm import markov
 from tieout.llm.decontamination import Items, find_leaks
 from tieout.llm.markov import Model, score_texts
 from tieout.llm.personal_data import amount, different_matches, find_personal_data, redacted, written
@@ -202,3 +203,25 @@ def test_empty_tables(spark):
     assert find_personal_data(none).count() == 0
     assert score_texts(none, F.lit(True)).count() == 0
     assert toxicity(none, none, spark.createDataFrame([], "doc_id int, toxic int")).count() == 0
+
+
+def test_language_model_needs_few_rounds_over_all_texts(spark, monkeypatch):
+    rng, rounds = random.Random(11), []
+    kinds = [words(rng, 60).split() for _ in range(4)]
+    rows = [(i, " ".join(rng.choices(kinds[i % 4], k=40) + rng.choices(kinds[(i + 1) % 4], k=40))) for i in range(1_600)]
+    docs = spark.createDataFrame(rows, EMPTY)
+    next_model = markov._next_model
+
+    def counted(model, texts):
+        rounds.append(texts.count())
+        return next_model(model, texts)
+
+    monkeypatch.setattr(markov, "_next_model", counted)
+    monkeypatch.setattr(markov, "SAMPLE_DOCS", 20)
+    found = []
+    for least in (1 << 60, 1):
+        monkeypatch.setattr(markov, "SHARE_TOKENS", least)
+        rounds.clear()
+        score = score_texts(docs, F.lit(True)).agg(F.sum("score")).first()[0]
+        found.append((rounds.count(len(rows)), score / len(rows) / 81))
+    assert found[1][0] < found[0][0] and found[1][1] > found[0][1] - 0.01

@@ -2,7 +2,8 @@
 
 Latent states emit symbols: each frequent word is one, all rarer words count by how they
 end. A rarer word's probability is that of its symbol times its share of the symbol's
-words. Baum-Welch begins on a bounded sample, to find distinct states, and then goes over all training
+words. Baum-Welch begins on a bounded sample, to find distinct states, and goes on with growing shares of a large corpus, which
+bring the model close to its end at little cost. At last it goes over all training
 documents until their likelihood settles: in each round every partition sends the expected counts of the symbols that it has, they are
 summed by symbol, and the next model is made from them. Forward recursion gives each text's exact probability.
 
@@ -39,6 +40,10 @@ MAX_SYMBOLS = 400_000
 SAMPLE_DOCS = 1_000
 SAMPLE_CHARS = 5_000_000
 SAMPLE_ROUNDS = 20
+#: Sixteenths of the training documents that the model learns from in turn. Shares with fewer than ``SHARE_TOKENS`` tokens are left out, but for
+#: the last, which has all documents.
+SHARES = (1, 4, 16)
+SHARE_TOKENS = 1_000_000
 GROUP_TOKENS = 1_000_000
 WAITING_TOKENS = 5_000_000
 PIECE_TOKENS = 2048
@@ -268,6 +273,35 @@ def _add_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([data], pa.binary())], names=["block", "counts"])
 
 
+def _next_model(model: Model, texts: DataFrame) -> tuple[Model, float]:
+    """The model made from what ``model`` expects in ``texts`` (symbols), and their log-likelihood under ``model``."""
+    latest = texts.sparkSession.sparkContext.broadcast(model)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, sums = latest.value, None
+        for _, group in _groups(np.frombuffer(t, np.int32) for batch in batches for t in batch.column(0).to_pylist()):
+            counts = model.expected(group)
+            sums = counts if sums is None else [part + more for part, more in zip(sums, counts, strict=True)]
+        if sums is not None:
+            yield _counted(*sums)
+
+    added = texts.mapInArrow(expect, COUNTS).groupBy("block").applyInArrow(_add_counts, "block int, counts binary").collect()
+    latest.destroy()
+    by_block = {row["block"]: row["counts"] for row in added}
+    start, moves, likelihood = np.split(np.frombuffer(by_block.pop(-1)), [STATES, STATES + STATES**2])
+    emits = np.concatenate([np.frombuffer(by_block[block], np.float32) for block in sorted(by_block)]).reshape(-1, STATES)
+    return Model(start, moves.reshape(STATES, STATES), emits[: len(model.emits)]), float(likelihood[0])
+
+
+def _trained(model: Model, texts: DataFrame, least_gain: float) -> Model:
+    """The model after as many rounds over ``texts`` as add ``least_gain`` to their log-likelihood, and one more."""
+    likelihood, gain = -np.inf, np.inf
+    while gain >= least_gain:
+        model, now = _next_model(model, texts)
+        gain, likelihood = now - likelihood, now
+    return model
+
+
 def score_texts(docs: DataFrame, is_training: Column, settled: float = 1e-3) -> DataFrame:
     """Score each row of ``docs`` (doc_id, text) by a model of those rows for which ``is_training`` holds.
 
@@ -275,7 +309,8 @@ def score_texts(docs: DataFrame, is_training: Column, settled: float = 1e-3) ->
     doc_id, n_tokens, n_known (tokens seen in training), train_tokens, base_score (log10 probability by word counts alone, plus one
     each) and score (the model's log10 probability). Words are told apart by 63 bits. Without
     training rows every count is zero. Training starts from a model of up to ``SAMPLE_DOCS`` different texts with ``SAMPLE_CHARS``
-    characters in all, then takes all rows in each round. It ends once a round adds less than ``settled`` to the mean log-likelihood of a token.
+    characters in all, then takes growing ``SHARES`` of the rows, and at last all rows in each round. It leaves a share, and ends, once a round adds less
+    than ``settled`` to the mean log-likelihood of a token.
     """
     spark = docs.sparkSession
     chosen = F.coalesce(is_training, F.lit(False)).alias("is_training")
@@ -336,26 +371,18 @@ def score_texts(docs: DataFrame, is_training: Column, settled: float = 1e-3) ->
 
     texts = stored(docs.mapInArrow(encode, "row bigint, doc_id bigint, is_training boolean, symbols binary, rare array<bigint>"), "text-symbols")
     # Every task of a round sends counts for all its symbols, so there are as many as the cluster keeps busy, however large the corpus.
-    encoded = texts.where("is_training").select("symbols").coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, sums = latest.value, None
-        for _, group in _groups(np.frombuffer(t, np.int32) for batch in batches for t in batch.column(0).to_pylist()):
-            counts = model.expected(group)
-            sums = counts if sums is None else [part + more for part, more in zip(sums, counts, strict=True)]
-        if sums is not None:
-            yield _counted(*sums)
-
-    likelihood, gain = -np.inf, np.inf
-    while ends and gain >= settled * total:
-        latest = spark.sparkContext.broadcast(model)
-        added = encoded.mapInArrow(expect, COUNTS).groupBy("block").applyInArrow(_add_counts, "block int, counts binary").collect()
-        by_block = {row["block"]: row["counts"] for row in added}
-        start, moves, now = np.split(np.frombuffer(by_block.pop(-1)), [STATES, STATES + STATES**2])
-        emits = np.concatenate([np.frombuffer(by_block[block], np.float32) for block in sorted(by_block)]).reshape(-1, STATES)
-        model = Model(start, moves.reshape(STATES, STATES), emits[: len(model.emits)])
-        latest.destroy()
-        gain, likelihood = float(now[0]) - likelihood, float(now[0])
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    encoded = texts.where("is_training").select("doc_id", "symbols").coalesce(tasks)
+
+    for share in SHARES[:-1]:
+        if total * share // SHARES[-1] >= SHARE_TOKENS:
+            own = encoded.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARES[-1])) < share).select("symbols")
+            part = stored(own, "text-share").coalesce(tasks)
+            tokens = (part.agg(F.sum(F.length("symbols"))).first()[0] or 0) // 4
+            if tokens:
+                model = _trained(model, part, settled * tokens)
+    if ends:
+        model = _trained(model, encoded.select("symbols"), settled * total)
     final = spark.sparkContext.broadcast(model)
     unit = float(np.log10(total + different + 1))
     end_weight = float(np.log10(ends + 1))
