@@ -8,10 +8,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TABLE_BITS = 27
@@ -30,7 +29,7 @@ def bit_table(ids: DataFrame) -> Broadcast[np.ndarray]:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([np.packbits(bits).tobytes()])], names=["block", "bits"])
 
     table = np.zeros((1 << (TABLE_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), dtype=np.uint8)
-    for row in places.distinct().groupBy("block").applyInArrow(fill, "block bigint, bits binary").collect():
+    for row in places.groupBy("block").applyInArrow(fill, "block bigint, bits binary").collect():
         table[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return ids.sparkSession.sparkContext.broadcast(table.ravel())
 
@@ -38,13 +37,3 @@ def bit_table(ids: DataFrame) -> Broadcast[np.ndarray]:
 def listed(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
     place = (ids & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
     return (table[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
-
-
-def is_listed(table: Broadcast[np.ndarray], ids: Column) -> Column:
-    """``listed`` for a column of ids without nulls."""
-
-    @F.pandas_udf("boolean")
-    def found(own: pd.Series) -> pd.Series:
-        return pd.Series(listed(table.value, own.to_numpy(np.int64).view(np.uint64)))
-
-    return found(ids)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tieout.llm.bit_tables import bit_table, is_listed
+from tieout.llm.bit_tables import bit_table, listed
 from tieout.llm.components import components
 from tieout.llm.storage import stored
 from tieout.llm.words import WordHashes, byte_texts, mixed, window_hashes
@@ -127,35 +127,36 @@ def _near(pairs: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
 
 def _paired(pairs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The sets that occur in ``pairs``, each with a document that has it."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return stored(nodes.join(wanted.select("node", "wanted_id"), "node"), "paired-sets")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    return stored(wanted.select("node", "wanted_id").join(nodes, "node", "left_semi"), "paired-sets")
 
 
 def _fragments(docs: DataFrame, sets: DataFrame, sketch: Broadcast[np.ndarray], size: int) -> DataFrame:
     """The shingles of ``sets`` (node, wanted_id) in fragments of the global order. No other document's text is moved."""
     table = bit_table(sets.select(F.xxhash64("wanted_id").alias("id")))
-    own = docs.where(is_listed(table, F.xxhash64("doc_id")))
-    chosen = own.join(sets, own["doc_id"].eqNullSafe(F.col("wanted_id"))).select("node", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            nodes, fragments, parts = [], [], []
-            for node, text in zip(batch.column(0).to_pylist(), byte_texts(batch), strict=True):
+            own = batch.filter(pa.array(listed(table.value, batch.column(0).to_numpy().view(np.uint64))))
+            ids, nodes, fragments, parts = [], [], [], []
+            for doc_id, text in zip(own.column(1).to_pylist(), byte_texts(own), strict=True):
                 places = ordered(shingles(text, size, hashes), sketch.value)
-                if set_name(places) == node:
-                    # The hash below the frequency deals all levels of the order evenly among the fragments.
-                    own = places >> 53 & (FRAGMENTS - 1)
-                    for fragment in np.unique(own).tolist():
-                        nodes.append(node)
-                        fragments.append(fragment)
-                        parts.append(places[own == fragment])
+                # The hash below the frequency deals all levels of the order evenly among the fragments.
+                fragment_of = places >> 53 & (FRAGMENTS - 1)
+                for fragment in np.unique(fragment_of).tolist():
+                    ids.append(doc_id)
+                    nodes.append(set_name(places))
+                    fragments.append(fragment)
+                    parts.append(places[fragment_of == fragment])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(parts, pa.list_(pa.int64()))],
-                names=["node", "fragment", "places"],
+                [pa.array(ids, pa.int64()), pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(parts, pa.list_(pa.int64()))],
+                names=["doc_id", "node", "fragment", "places"],
             )
 
-    return chosen.mapInArrow(cut, "node bigint, fragment int, places array<bigint>")
+    found = docs.select(F.xxhash64("doc_id").alias("hash"), "doc_id", "text").mapInArrow(cut, "doc_id bigint, node bigint, fragment int, places array<bigint>")
+    of_set = (found["node"] == sets["node"]) & found["doc_id"].eqNullSafe(sets["wanted_id"])
+    return found.join(sets, of_set, "left_semi").drop("doc_id")
 
 
 def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
